@@ -365,3 +365,171 @@ def deviation_extents(spark: SparkSession, d: str, task_id: str = TASK) -> DataF
 def coverage_by_multiplier(spark: SparkSession, d: str, task_id: str = TASK) -> DataFrame:
     rng = R.pair_bounds(_store(spark, d, task_id).points).where(F.col("model_id").startswith("jnt_rng_SD_"))
     return D.coverage_by_multiplier(rng)
+
+
+# ---------------------------------------------------------------- losses and networks
+
+
+def score_losses(spark: SparkSession, d: str) -> DataFrame:
+    from rangeforge.operators.losses import score_losses as _score_losses
+
+    return _score_losses(_predictions(spark, d).dropDuplicates(["model_id", "task_id", *KEYS]))
+
+
+def _weights(spark: SparkSession, d: str, task_id: str):
+    return TB.load_network_weights(spark, TB.table_path(d, "network_weights"), task_id)
+
+
+def score_networks(spark: SparkSession, d: str, task_id: str = TASK) -> DataFrame:
+    from rangeforge.operators.network import score_networks as _score
+
+    return _score(_panel(spark, d), _weights(spark, d, task_id))
+
+
+def _bound_sweep_metrics(bounds: DataFrame) -> DataFrame:
+    cols = ["model_id", "rows", "PATGTC", "AMORPDAC", "AMIRPDBC", "OCE", "PATLTF", "AMORPDBF", "AMIRPDAF", "OFE"]
+    return M.bound_metrics(bounds).select(*cols)
+
+
+def fixed_network_bound_metrics(spark: SparkSession, d: str, task_id: str = TASK, seed: int = SEED) -> DataFrame:
+    """Ceiling and floor metrics of the stored networks of a task on the prepared validation rows."""
+    from rangeforge.plans.experiment import network_predictions
+
+    table = PR.prepare_model_table(_raw_panel(spark, d), _preset(spark, d, task_id), seed)
+    valid = table.where(F.col("split") == "validation")
+    weights = spark.createDataFrame(_weights(spark, d, task_id), schema=_weights_schema())
+    return _bound_sweep_metrics(network_predictions(valid, weights))
+
+
+def _weights_schema():
+    from rangeforge.operators.network import WEIGHTS_SCHEMA
+
+    return WEIGHTS_SCHEMA
+
+
+def _model_table(spark: SparkSession, d: str, task_id: str, seed: int, job: str):
+    from rangeforge.plans.experiment import require_rows, write_model_table
+
+    preset = _preset(spark, d, task_id)
+    root = fresh_work_path(spark, job)
+    table = write_model_table(_raw_panel(spark, d), preset, f"{root}/model_table", seed)
+    require_rows(table.where(F.col("split") == "validation"), "the validation split")
+    return table, P.task_inputs(table.columns, preset), root
+
+
+def forest_forecast(spark: SparkSession, d: str, task_id: str = TASK, seed: int = SEED, num_trees: int = 300, max_depth: int = 12) -> DataFrame:
+    from rangeforge.operators.forest import forest_forecast as _forest
+
+    table, inputs, _ = _model_table(spark, d, task_id, seed, "forest_forecast")
+    return _forest(table, inputs, seed, num_trees, max_depth)
+
+
+def forest_point_metrics(spark: SparkSession, d: str, task_id: str = TASK, seed: int = SEED) -> DataFrame:
+    preds = forest_forecast(spark, d, task_id, seed)
+    return M.point_metrics(preds, group=(), pred="value", actual="actual").select(
+        F.lit(task_id).alias("task_id"), "rows", "MAE", "MSE"
+    )
+
+
+def _train(spark: SparkSession, d: str, sides, job: str, task_id: str = TASK, seed: int = SEED):
+    from rangeforge.operators import network as N
+    from rangeforge.plans.experiment import network_predictions
+
+    table, inputs, root = _model_table(spark, d, task_id, seed, job)
+    cfg = N.TrainConfig(seed=seed)
+    weights = N.train_networks(table.where(F.col("split") == "train"), inputs, N.network_specs(sides), task_id, cfg)
+    weights.write.mode("overwrite").parquet(f"{root}/network_weights")
+    weights = spark.read.parquet(f"{root}/network_weights")
+    valid = table.where(F.col("split") == "validation")
+    preds = network_predictions(valid, weights)
+    preds.write.mode("overwrite").partitionBy("model_type").parquet(f"{root}/predictions")
+    return spark.read.parquet(f"{root}/predictions").select("model_id", "model_type", *KEYS, "predicted", "actual")
+
+
+def network_ceiling(spark: SparkSession, d: str, task_id: str = TASK, seed: int = SEED) -> DataFrame:
+    preds = _train(spark, d, ("ceiling",), "network_ceiling", task_id, seed)
+    return preds.select("model_id", *KEYS, F.col("predicted").alias("value"), "actual")
+
+
+def network_floor(spark: SparkSession, d: str, task_id: str = TASK, seed: int = SEED) -> DataFrame:
+    preds = _train(spark, d, ("floor",), "network_floor", task_id, seed)
+    return preds.select("model_id", *KEYS, F.col("predicted").alias("value"), "actual")
+
+
+def network_bound_sweep(spark: SparkSession, d: str, task_id: str = TASK, seed: int = SEED) -> DataFrame:
+    return _bound_sweep_metrics(_train(spark, d, ("ceiling", "floor"), "network_bound_sweep", task_id, seed))
+
+
+# ---------------------------------------------------------------- experiments and sinks
+
+
+def run_experiment(spark: SparkSession, d: str, task_id: str = TASK, seed: int = SEED) -> DataFrame:
+    from rangeforge.plans.experiment import ExperimentConfig
+    from rangeforge.plans.experiment import run_experiment as _run
+
+    return _run(_raw_panel(spark, d), _preset(spark, d, task_id), _catalog(spark, d), fresh_work_path(spark, "run_experiment"), ExperimentConfig(seed=seed))
+
+
+def run_all_presets(spark: SparkSession, d: str, seed: int = SEED) -> DataFrame:
+    from rangeforge.plans.experiment import ExperimentConfig
+    from rangeforge.plans.experiment import run_experiment as _run
+
+    root = fresh_work_path(spark, "run_all_presets")
+    boards = []
+    for preset in sorted(_presets(spark, d), key=lambda p: p.task_id):
+        b = _run(_raw_panel(spark, d), preset, _catalog(spark, d), f"{root}/{preset.task_id}", ExperimentConfig(seed=seed))
+        boards.append(b.select(F.lit(preset.task_id).alias("task_id"), *b.columns))
+    out = boards[0]
+    for b in boards[1:]:
+        out = out.unionByName(b)
+    return out
+
+
+def run_from_event_log(spark: SparkSession, d: str, task_id: str = TASK, seed: int = SEED) -> DataFrame:
+    """The upload path: validate the log, build and store the panel, run the experiment on it."""
+    from rangeforge.plans.experiment import ExperimentConfig
+    from rangeforge.plans.experiment import run_experiment as _run
+
+    root = fresh_work_path(spark, "run_from_event_log")
+    good, bad = EL.ingest_event_log(_log(spark, d))
+    EL.write_record_tables(good, bad, f"{root}/records", f"{root}/quarantine")
+    panel = PN.build_panel(EL.read_record_table(spark, f"{root}/records"))
+    TB.save_panel(panel, f"{root}/panel")
+    stored = spark.read.parquet(f"{root}/panel")
+    return _run(stored, _preset(spark, d, task_id), _catalog(spark, d), f"{root}/experiment", ExperimentConfig(seed=seed))
+
+
+def save_predictions(spark: SparkSession, d: str, task_id: str = TASK) -> DataFrame:
+    """Store BT (unclipped), the clipped networks and the 20 derived bounds, one folder per model type."""
+    from rangeforge.sources import sinks
+
+    bs = _store(spark, d, task_id)
+    base = B.point_as_bound_rows(bs.points, spec.POINT_MODEL).unionByName(B.derived_bounds(bs.points)).unionByName(bs.networks)
+    path = fresh_work_path(spark, "save_predictions")
+    sinks.save_predictions(base, path)
+    return sinks.load_predictions(spark, path)
+
+
+LEADERBOARD_SCHEMA = (
+    "model_id string, model_type string, model_parameters_description string, "
+    + ", ".join(f"{m} double" for m in spec.METRIC_COLUMNS)
+    + ", rank int"
+)
+
+
+def export_leaderboard_csv(spark: SparkSession, d: str, task_id: str = TASK) -> DataFrame:
+    from rangeforge.session import cut_lineage
+    from rangeforge.sources import sinks
+
+    board = cut_lineage(leaderboard_from_store(spark, d, task_id))
+    path = sinks.export_csv(board, fresh_work_path(spark, "export_leaderboard_csv") + ".csv", order_by=["rank"])
+    return sinks.read_csv(spark, path, LEADERBOARD_SCHEMA)
+
+
+def resume_leaderboard(spark: SparkSession, d: str, task_id: str = TASK, stop_after: int | None = None) -> DataFrame:
+    """The store-based leaderboard, resumable: finished models are recorded under a run
+    folder named for the inputs, and a restart computes only the missing ones."""
+    from rangeforge.plans.resumable import resumable_leaderboard
+
+    inputs = [TB.table_path(d, n) for n in ("model_predictions", "person_days", "model_catalog")]
+    return resumable_leaderboard(spark, _store(spark, d, task_id), _catalog(spark, d), inputs, task_id, stop_after=stop_after)

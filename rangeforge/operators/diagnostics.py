@@ -49,9 +49,17 @@ def bound_diagnostics(bounds: DataFrame, bins: int = 20) -> DataFrame:
     )
 
 
+WIDTH_DECIMALS = 9
+
+
 def range_profile(ranges: DataFrame, bins: int = 20) -> DataFrame:
-    """Per range and width bucket: mean gaps of actual, ceiling and floor from the point."""
-    w = F.col("predicted_ceiling") - F.col("predicted_floor")
+    """Per range and width bucket: mean gaps of actual, ceiling and floor from the point.
+
+    Widths are rounded to ``WIDTH_DECIMALS`` places before binning: a range whose width
+    is the same on every row (such as MAE +/- a constant) would otherwise be spread over
+    bins by floating-point noise alone.
+    """
+    w = F.round(F.col("predicted_ceiling") - F.col("predicted_floor"), WIDTH_DECIMALS)
     ext = ranges.groupBy("model_id").agg(F.min(w).alias("_lo"), F.max(w).alias("_hi"))
     lo, hi = F.col("_lo"), F.col("_hi")
     width_bin = F.when(hi == lo, F.lit(1)).otherwise(

@@ -21,6 +21,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -36,6 +37,30 @@ def build_session(master: str | None = None, app_name: str = "rangeforge", **con
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make ``rangeforge`` importable in Python workers, once per Spark context.
+
+    Jobs with Arrow-batched Python steps need the package on every executor; the
+    package folder is zipped on the driver and added with ``addPyFile``, which
+    Spark distributes with the job's other files.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_rangeforge_shipped", False):
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="rangeforge-code-"), "rangeforge.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._rangeforge_shipped = True
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and work tables.
 
