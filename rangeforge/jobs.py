@@ -149,7 +149,7 @@ def build_task_panel(spark: SparkSession, d: str, task_id: str = TASK) -> DataFr
 def career_band_check(spark: SparkSession, d: str, seed: int = SEED) -> DataFrame:
     """Career mean +/- one career SD as a range for each unseen worker's next-30-day mean efficacy."""
     panel = PN.build_panel(_records(spark, d))
-    rows = PR.split_rows(panel, seed).where(F.col("split") == "validation")
+    rows = PR.split_rows(panel, seed, materialize=True).where(F.col("split") == "validation")
     points = B.point_rows_from_table(rows, "career_eff_rec_mean", label_col="nxt_30_d_eff_rec_mean")
     return band_summary(points, "jnt_rng_SD_1.0")
 
@@ -417,7 +417,7 @@ def _model_table(spark: SparkSession, d: str, task_id: str, seed: int, job: str)
     return table, P.task_inputs(table.columns, preset), root
 
 
-def forest_forecast(spark: SparkSession, d: str, task_id: str = TASK, seed: int = SEED, num_trees: int = 300, max_depth: int = 12) -> DataFrame:
+def forest_forecast(spark: SparkSession, d: str, task_id: str = TASK, seed: int = SEED, num_trees: int = 300, max_depth: int = 8) -> DataFrame:
     from rangeforge.operators.forest import forest_forecast as _forest
 
     table, inputs, _ = _model_table(spark, d, task_id, seed, "forest_forecast")

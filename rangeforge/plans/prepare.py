@@ -15,10 +15,25 @@ def kept_rows(panel: DataFrame, mode: str = "strict", preset: TaskPreset | None
     return P.drop_incomplete(filled, P.null_policy_columns(mode, preset))
 
 
-def split_rows(panel: DataFrame, seed: int = spec.DEFAULT_SEED, valid: float = spec.VALID_SHARE, test: float = spec.TEST_SHARE) -> DataFrame:
+def split_rows(
+    panel: DataFrame,
+    seed: int = spec.DEFAULT_SEED,
+    valid: float = spec.VALID_SHARE,
+    test: float = spec.TEST_SHARE,
+    materialize: bool = False,
+) -> DataFrame:
     """Kept rows (strict policy) with their entity's split. The split depends only on
-    the kept rows, so every task of a panel shares it."""
+    the kept rows, so every task of a panel shares it.
+
+    The kept rows are read twice (to rank entities, then to label rows); with
+    ``materialize`` they are checkpointed first, for panels that are expensive to
+    recompute (a panel built from the log rather than read from storage).
+    """
     kept = kept_rows(panel)
+    if materialize:
+        from rangeforge.session import cut_lineage
+
+        kept = cut_lineage(kept)
     return P.assign_split(kept, P.split_by_entity(kept, seed, valid, test))
 
 

@@ -657,3 +657,6 @@ BY_QUERY = {
     "score_networks": SCORE_NETWORKS,
 }
 BY_QUERY = {name: _nan_safe(sql) for name, sql in BY_QUERY.items()}
+# The public constants carry the same NaN-safe text as BY_QUERY.
+for _name, _sql in BY_QUERY.items():
+    globals()[_name.upper()] = _sql

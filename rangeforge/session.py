@@ -100,8 +100,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system Spark writes to."""
-    if "://" not in path:
-        return os.path.exists(path)
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

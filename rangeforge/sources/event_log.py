@@ -214,10 +214,12 @@ def ingest_event_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     Usable records have a worker and a valid date, one row per distinct seq, in
     the record-table layout. Quarantined records keep their raw date text and a
     reason; they are also collapsed by seq so a re-sent bad record counts once.
+    Copies are exact, so each side is filtered before its copies are collapsed and
+    only its own rows are shuffled.
     """
-    typed = collapse_copies(typed_records(log))
-    good = typed.where(F.col("quarantine_reason").isNull()).select(*RECORD_TABLE_COLUMNS)
-    bad = typed.where(F.col("quarantine_reason").isNotNull()).select(
+    typed = typed_records(log)
+    good = collapse_copies(typed.where(F.col("quarantine_reason").isNull())).select(*RECORD_TABLE_COLUMNS)
+    bad = collapse_copies(typed.where(F.col("quarantine_reason").isNotNull())).select(
         "seq", "sub_ID", "event_date_raw", "d0_rec_comptype", "loaded_at", "quarantine_reason"
     )
     return good, bad
