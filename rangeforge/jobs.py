@@ -526,10 +526,10 @@ def export_leaderboard_csv(spark: SparkSession, d: str, task_id: str = TASK) ->
     return sinks.read_csv(spark, path, LEADERBOARD_SCHEMA)
 
 
-def resume_leaderboard(spark: SparkSession, d: str, task_id: str = TASK, stop_after: int | None = None) -> DataFrame:
+def resume_leaderboard(spark: SparkSession, d: str, task_id: str = TASK, stop_after: int | None = None, run_dir: str | None = None) -> DataFrame:
     """The store-based leaderboard, resumable: finished models are recorded under a run
     folder named for the inputs, and a restart computes only the missing ones."""
     from rangeforge.plans.resumable import resumable_leaderboard
 
     inputs = [TB.table_path(d, n) for n in ("model_predictions", "person_days", "model_catalog")]
-    return resumable_leaderboard(spark, _store(spark, d, task_id), _catalog(spark, d), inputs, task_id, stop_after=stop_after)
+    return resumable_leaderboard(spark, _store(spark, d, task_id), _catalog(spark, d), inputs, task_id, stop_after=stop_after, run_dir=run_dir)

@@ -72,13 +72,14 @@ def resumable_leaderboard(
     k: int = 5,
     stop_after: int | None = None,
     batch: int = MODELS_PER_BATCH,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Same rows as ``build_leaderboard(bs, catalog)``, computed in committed batches.
 
     ``stop_after`` stops the run with ``Interrupted`` after that many batches, to
-    exercise a restart.
+    exercise a restart. ``run_dir`` overrides the run folder derived from the inputs.
     """
-    run = work_path(spark, "resume_leaderboard", f"{task_id}-{input_fingerprint(spark, inputs)}")
+    run = run_dir or work_path(spark, "resume_leaderboard", f"{task_id}-{input_fingerprint(spark, inputs)}")
     board_path, metrics_path = f"{run}/leaderboard", f"{run}/metrics"
     if _committed(spark, board_path):
         return spark.read.parquet(board_path)
