@@ -20,7 +20,7 @@ from rangeforge.operators import prepare as P
 from rangeforge.operators import ranges as R
 from rangeforge.operators import windows as W
 from rangeforge.operators.encode import encode_record_types as _encode_types
-from rangeforge.operators.rollup import daily_rollup as _daily_rollup
+from rangeforge.operators.rollup import rollup_log_records
 from rangeforge.plans import leaderboard as LB
 from rangeforge.plans import panel as PN
 from rangeforge.plans import prepare as PR
@@ -44,6 +44,12 @@ def _records(spark: SparkSession, d: str) -> DataFrame:
     return EL.clean_records(_log(spark, d))
 
 
+def _rollup(spark: SparkSession, d: str) -> DataFrame:
+    """The daily rollup of the usable records of the stored log."""
+    typed = EL.typed_records(_log(spark, d))
+    return rollup_log_records(typed.where(F.col("quarantine_reason").isNull()))
+
+
 def _panel(spark: SparkSession, d: str) -> DataFrame:
     return TB.load_panel(spark, TB.table_path(d, "person_days"))
 
@@ -97,27 +103,27 @@ def event_log_quality_report(spark: SparkSession, d: str) -> DataFrame:
 
 
 def daily_rollup(spark: SparkSession, d: str) -> DataFrame:
-    return _daily_rollup(_records(spark, d))
+    return _rollup(spark, d)
 
 
 def calendar_parts(spark: SparkSession, d: str) -> DataFrame:
-    return _daily_rollup(_records(spark, d)).select(*KEYS, *W.calendar_parts_columns())
+    return _rollup(spark, d).select(*KEYS, *W.calendar_parts_columns())
 
 
 def calendar_lags(spark: SparkSession, d: str) -> DataFrame:
-    return PN.rollup_with_columns(_records(spark, d), W.lag_columns)
+    return PN.rollup_with_columns(_rollup(spark, d), W.lag_columns)
 
 
 def trailing_window_7(spark: SparkSession, d: str) -> DataFrame:
-    return PN.rollup_with_columns(_records(spark, d), lambda: W.trailing_columns(7))
+    return PN.rollup_with_columns(_rollup(spark, d), lambda: W.trailing_columns(7))
 
 
 def trailing_window_30(spark: SparkSession, d: str) -> DataFrame:
-    return PN.rollup_with_columns(_records(spark, d), lambda: W.trailing_columns(30))
+    return PN.rollup_with_columns(_rollup(spark, d), lambda: W.trailing_columns(30))
 
 
 def career_stats(spark: SparkSession, d: str) -> DataFrame:
-    return PN.rollup_with_columns(_records(spark, d), W.career_stats_columns)
+    return PN.rollup_with_columns(_rollup(spark, d), W.career_stats_columns)
 
 
 def career_rates(spark: SparkSession, d: str) -> DataFrame:
@@ -127,28 +133,28 @@ def career_rates(spark: SparkSession, d: str) -> DataFrame:
         rates = W.career_rate_columns()
         return [rates[n].alias(n) for n in names]
 
-    return PN.rollup_with_columns(_records(spark, d), cols)
+    return PN.rollup_with_columns(_rollup(spark, d), cols)
 
 
 def next_day_targets(spark: SparkSession, d: str) -> DataFrame:
-    return PN.rollup_with_columns(_records(spark, d), W.next_day_columns)
+    return PN.rollup_with_columns(_rollup(spark, d), W.next_day_columns)
 
 
 def forward_window_7(spark: SparkSession, d: str) -> DataFrame:
-    return PN.rollup_with_columns(_records(spark, d), lambda: W.forward_columns(7))
+    return PN.rollup_with_columns(_rollup(spark, d), lambda: W.forward_columns(7))
 
 
 def forward_window_30(spark: SparkSession, d: str) -> DataFrame:
-    return PN.rollup_with_columns(_records(spark, d), lambda: W.forward_columns(30))
+    return PN.rollup_with_columns(_rollup(spark, d), lambda: W.forward_columns(30))
 
 
 def build_task_panel(spark: SparkSession, d: str, task_id: str = TASK) -> DataFrame:
-    return P.select_task(PN.build_panel(_records(spark, d)), _preset(spark, d, task_id))
+    return P.select_task(PN.build_panel(_rollup(spark, d), rolled=True), _preset(spark, d, task_id))
 
 
 def career_band_check(spark: SparkSession, d: str, seed: int = SEED) -> DataFrame:
     """Career mean +/- one career SD as a range for each unseen worker's next-30-day mean efficacy."""
-    panel = PN.build_panel(_records(spark, d))
+    panel = PN.build_panel(_rollup(spark, d), rolled=True)
     rows = PR.split_rows(panel, seed, materialize=True).where(F.col("split") == "validation")
     points = B.point_rows_from_table(rows, "career_eff_rec_mean", label_col="nxt_30_d_eff_rec_mean")
     return band_summary(points, "jnt_rng_SD_1.0")
