@@ -563,25 +563,76 @@ def _score_losses_sql() -> str:
 SCORE_LOSSES = _score_losses_sql()
 
 
-def _score_networks_sql() -> str:
-    x = "list_value(" + ", ".join(f"CAST(pd.{c.strip()} AS DOUBLE)" for c in _EFF30_COLUMNS.split(",")) + ")"
-    return f"""WITH pd0 AS (SELECT DISTINCT * FROM person_days),
+def _network_scores_cte(source: str) -> str:
+    """CTEs ending in ``scores(model_id, sub_ID, d0_date, value)``: the eff_30 networks on ``source`` rows."""
+    x = "list_value(" + ", ".join(f"CAST(src.{c.strip()} AS DOUBLE)" for c in _EFF30_COLUMNS.split(",")) + ")"
+    return f"""
 nw AS (SELECT * FROM network_weights WHERE task_id = 'eff_30'),
-rows AS (SELECT pd.sub_ID, pd.d0_date, {x} AS x FROM pd0 pd),
+xrows AS (SELECT src.sub_ID, src.d0_date, {x} AS x FROM {source} src),
 h1 AS (SELECT nw.model_id, r.sub_ID, r.d0_date, r.x, nw.w_hidden2, nw.b_hidden2, nw.w_output, nw.b_output,
               list_transform(range(0, 7), lambda j: greatest(0.0, nw.b_hidden1[j + 1] +
                   list_sum(list_transform(range(0, len(r.x)), lambda i: r.x[i + 1] * nw.w_hidden1[7 * i + j + 1])))) AS h
-       FROM rows r, nw),
+       FROM xrows r, nw),
 h2 AS (SELECT *, list_transform(range(0, 4), lambda k: greatest(0.0, b_hidden2[k + 1] +
-                  list_sum(list_transform(range(0, 7), lambda j: h[j + 1] * w_hidden2[4 * j + k + 1])))) AS g FROM h1)
-SELECT model_id, sub_ID, d0_date,
-       CASE WHEN list_bool_or(list_transform(x, lambda v: v IS NULL OR isnan(v))) THEN 0.0
-            ELSE greatest(0.0, b_output + list_sum(list_transform(range(0, 4), lambda k: g[k + 1] * w_output[k + 1]))) END AS value
-FROM h2"""
+                  list_sum(list_transform(range(0, 7), lambda j: h[j + 1] * w_hidden2[4 * j + k + 1])))) AS g FROM h1),
+scores AS (
+  SELECT model_id, sub_ID, d0_date,
+         CASE WHEN list_bool_or(list_transform(x, lambda v: v IS NULL OR isnan(v))) THEN 0.0
+              ELSE greatest(0.0, b_output + list_sum(list_transform(range(0, 4), lambda k: g[k + 1] * w_output[k + 1]))) END AS value
+  FROM h2)
+"""
+
+
+def _score_networks_sql() -> str:
+    return f"WITH pd0 AS (SELECT DISTINCT * FROM person_days), {_network_scores_cte('pd0')} SELECT * FROM scores"
 
 
 SCORE_NETWORKS = _score_networks_sql()
 
+def _naive_leaderboard_sql() -> str:
+    """The deterministic run on the stored panel: naive-mean point, MAE and SD bounds, like pairs."""
+    store = _STORE_CTE.replace(
+        """bt AS (SELECT m.sub_ID, m.d0_date, m.value AS t, m.actual AS y, s.career_eff_rec_sd AS spread
+       FROM mp m LEFT JOIN spreads s ON s.sub_ID = m.sub_ID AND s.d0_date = m.d0_date
+       WHERE m.task_id = 'eff_30' AND m.model_id = 'BT'),""",
+        """bt AS (SELECT sub_ID, d0_date, career_eff_rec_mean AS t, label AS y, career_eff_rec_sd AS spread
+       FROM prepared WHERE split = 'validation'),""",
+    ).replace("net AS (SELECT", "net AS (SELECT * FROM (SELECT").replace(
+        "WHERE task_id = 'eff_30' AND contains(model_id, '_cstm_')),", "WHERE task_id = 'eff_30' AND contains(model_id, '_cstm_')) WHERE false),"
+    )
+    body = _LEADERBOARD_BODY.replace("'BT' AS model_id", "'naive_mean' AS model_id").replace(
+        "SELECT model_id, model_type, model_parameters_description FROM model_catalog\n  UNION ALL",
+        "SELECT model_id, model_type, model_parameters_description FROM model_catalog\n  UNION ALL SELECT 'naive_mean', 'Base Target', 'career mean efficacy'\n  UNION ALL",
+    )
+    like_only = _ranges_cte().replace("ranges AS (SELECT * FROM like_ranges UNION ALL SELECT * FROM cross_ranges)", "ranges AS (SELECT * FROM like_ranges)")
+    return f"WITH {_PREPARED}, {store}, {_bound_metrics_cte(False)}, {like_only}, {_range_metrics_select(False)}\n{body}"
+
+
+LEADERBOARD = _naive_leaderboard_sql()
+
+SAVE_PREDICTIONS = _store_sql(
+    """SELECT 'BT' AS model_id, 'Base Target' AS model_type, sub_ID, d0_date, t AS predicted, y AS actual FROM bt
+UNION ALL SELECT model_id, model_type, sub_ID, d0_date, p, y FROM bounds"""
+)
+
+
+def _fixed_network_metrics_sql() -> str:
+    metrics = _bound_metrics_cte(False).split("best_c AS")[0].rstrip().rstrip(",")
+    return f"""WITH {_PREPARED}, vrows AS (SELECT * FROM prepared WHERE split = 'validation'), {_network_scores_cte('vrows')},
+bounds AS (
+  SELECT s.model_id, CASE WHEN s.model_id LIKE 'clng_%' THEN 'Ceiling' ELSE 'Floor' END AS model_type, s.sub_ID, s.d0_date,
+         {_clip('s.value')} AS p, v.label AS y
+  FROM scores s JOIN vrows v ON v.sub_ID = s.sub_ID AND v.d0_date = s.d0_date),
+{metrics}
+SELECT model_id, CAST(n AS BIGINT) AS rows, PATGTC, AMORPDAC, AMIRPDBC, AMORPDAC + AMIRPDBC AS OCE,
+       NULL::DOUBLE AS PATLTF, NULL::DOUBLE AS AMORPDBF, NULL::DOUBLE AS AMIRPDAF, NULL::DOUBLE AS OFE FROM ceil_m
+UNION ALL
+SELECT model_id, CAST(n AS BIGINT), NULL, NULL, NULL, NULL, PATLTF, AMORPDBF, AMIRPDAF, AMORPDBF + AMIRPDAF FROM floor_m"""
+
+
+FIXED_NETWORK_BOUND_METRICS = _fixed_network_metrics_sql()
+
+
 def _nan_safe(sql: str) -> str:
     """Wrap every ``isnan(x)`` as ``isnan(CAST(CAST(x AS VARCHAR) AS DOUBLE))``.
 
@@ -655,6 +706,11 @@ BY_QUERY = {
     "coverage_by_multiplier": COVERAGE_BY_MULTIPLIER,
     "score_losses": SCORE_LOSSES,
     "score_networks": SCORE_NETWORKS,
+    "leaderboard": LEADERBOARD,
+    "save_predictions": SAVE_PREDICTIONS,
+    "export_leaderboard_csv": LEADERBOARD_FROM_STORE,
+    "resume_leaderboard": LEADERBOARD_FROM_STORE,
+    "fixed_network_bound_metrics": FIXED_NETWORK_BOUND_METRICS,
 }
 BY_QUERY = {name: _nan_safe(sql) for name, sql in BY_QUERY.items()}
 # The public constants carry the same NaN-safe text as BY_QUERY.
