@@ -115,9 +115,40 @@ def range_metrics(
     return agg.select(*group, "rows", "MPRS", (F.col("_inv") / n).alias("IRP"), pator.alias("PATOR"), "MSADRE", orp.alias("ORP"))
 
 
-def bound_metrics(bounds: DataFrame, group=("model_id",), as_coded: bool = False) -> DataFrame:
-    """Ceiling metrics for ``Ceiling`` rows and floor metrics for ``Floor`` rows, in one table
-    with the other side's columns null."""
-    ceil = ceiling_metrics(bounds.where(F.col("model_type") == "Ceiling"), group)
-    flr = floor_metrics(bounds.where(F.col("model_type") == "Floor"), group, as_coded=as_coded)
-    return ceil.unionByName(flr, allowMissingColumns=True)
+def bound_metrics(bounds: DataFrame, group=("model_id",), as_coded: bool = False, pred: str = "predicted", actual: str = "actual") -> DataFrame:
+    """Ceiling metrics for ``Ceiling`` rows and floor metrics for ``Floor`` rows, in one
+    aggregate over all bounds (each model has one side), the other side's columns null."""
+    p, y = F.col(pred), F.col(actual)
+    is_ceiling = F.col("model_type") == "Ceiling"
+    violated = F.when(is_ceiling, y > p).otherwise(y < p)
+    floor_inside = (y < p) if as_coded else (y >= p)
+    inside = F.when(is_ceiling, y <= p).otherwise(floor_inside)
+    k_out, s_out = _ks(violated, p, y)
+    k_in, s_in = _ks(inside, p, y)
+    agg = bounds.groupBy(*group).agg(
+        F.first("model_type").alias("_type"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(violated).alias("_v"),
+        k_out.alias("_ko"),
+        s_out.alias("_so"),
+        k_in.alias("_ki"),
+        s_in.alias("_si"),
+    )
+    n = F.col("rows").cast("double")
+    share = F.col("_v") / n
+    out_term = F.when(F.col("_ko") == 0, F.when(share == 1, _inf()).otherwise(F.lit(0.0))).otherwise(F.col("_ko") * F.col("_so") / n)
+    in_term = F.when(F.col("_ki") == 0, _inf()).otherwise(F.sqrt(F.col("_ki") * F.col("_si")) / n)
+    c = F.col("_type") == "Ceiling"
+    f = F.col("_type") == "Floor"
+    return agg.select(
+        *group,
+        "rows",
+        F.when(c, share).alias("PATGTC"),
+        F.when(c, out_term).alias("AMORPDAC"),
+        F.when(c, in_term).alias("AMIRPDBC"),
+        F.when(c, out_term + in_term).alias("OCE"),
+        F.when(f, share).alias("PATLTF"),
+        F.when(f, out_term).alias("AMORPDBF"),
+        F.when(f, in_term).alias("AMIRPDAF"),
+        F.when(f, out_term + in_term).alias("OFE"),
+    )

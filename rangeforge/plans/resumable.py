@@ -106,7 +106,11 @@ def resumable_leaderboard(
     stored = spark.read.parquet(metrics_path).dropDuplicates(["model_id"])
     best = cut_lineage(R.best_bounds(stored.where(F.col("model_id").isin(bound_ids)), k))
     ranges = LB.all_ranges(bs, best)
-    range_ids = sorted(r["model_id"] for r in ranges.select("model_id").distinct().collect())
+    chosen = best.collect()
+    floors = sorted(r["rank"] for r in chosen if r["model_type"] == spec.FLOOR)
+    ceilings = sorted(r["rank"] for r in chosen if r["model_type"] == spec.CEILING)
+    like_ids = ["jnt_rng_MAE", *[f"jnt_rng_SD_{k}" for k in spec.SD_MULTIPLIERS]]
+    range_ids = sorted(like_ids + [R.cross_range_id(i, j) for i in floors for j in ceilings])
     done = _finished(spark, metrics_path)
     todo = [m for m in range_ids if m not in done]
     for i in range(0, len(todo), batch):

@@ -93,9 +93,9 @@ def read_event_log_csv(spark: SparkSession, path: str) -> DataFrame:
     Columns are bound by name from the header and cast afterwards; a declared
     CSV schema would bind by position, so none is passed. A log without ``seq``
     gets one from the file and position of each line, so "last in the day"
-    stays defined.
+    stays defined. Quoted fields may span lines (free-text notes).
     """
-    raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
+    raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     cols = []
     for field in RAW_LOG_SCHEMA.fields:
         if field.name in raw.columns:

@@ -64,3 +64,32 @@ def test_normalize_keeps_every_row_and_nan(spark):
     out = EL.normalize_events(_log(spark, ROWS)).collect()
     assert len(out) == len(ROWS)
     assert any(r["d0_eff_rec_val"] is not None and r["d0_eff_rec_val"] != r["d0_eff_rec_val"] for r in out)
+
+
+def test_csv_log_reads_back_like_the_parquet_log(spark, sf_tiny):
+    from rangeforge.session import fresh_work_path
+    from tests.frames import rows_of
+
+    log = EL.read_behavior_log(spark, f"{sf_tiny}/behavior_records.parquet")
+    path = fresh_work_path(spark, "test_csv_log")
+    (
+        log.write.option("header", True)
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    back = EL.read_event_log_csv(spark, path)
+    assert back.schema == log.schema
+    # CSV cannot tell an empty note from a missing one; notes are not used by any job
+    cols = [c for c in log.columns if c != "record_note"]
+    assert sorted(rows_of(back.select(cols).collect()), key=repr) == sorted(rows_of(log.select(cols).collect()), key=repr)
+
+
+def test_csv_log_without_seq_gets_file_order(spark, tmp_path):
+    path = str(tmp_path / "log.csv")
+    with open(path, "w") as fh:
+        fh.write("sub_ID,event_date,record_comptype,sub_sex\n1,2021-01-01,Presence,F\n1,2021-01-01,Presence,M\n")
+    back = EL.read_event_log_csv(spark, path).orderBy("seq").collect()
+    assert [r["sub_sex"] for r in back] == ["F", "M"]
+    assert back[0]["seq"] < back[1]["seq"]
