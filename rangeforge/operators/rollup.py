@@ -18,9 +18,23 @@ def last_non_null(col: str, order_col: str = "seq") -> Column:
     return F.max_by(F.col(col), F.when(F.col(col).isNotNull(), F.col(order_col))).alias(col)
 
 
+def small_columns(df: DataFrame, cols, max_levels: int) -> list[str]:
+    """The columns whose distinct count (HyperLogLog estimate, 5% error) is at most
+    ``2 * max_levels``: only those are worth collecting exactly."""
+    if not cols:
+        return []
+    row = df.agg(*[F.approx_count_distinct(c, 0.05).alias(c) for c in cols]).first()
+    return [c for c in cols if row[c] <= 2 * max_levels]
+
+
 def string_dictionaries(records: DataFrame, cols, max_levels: int = MAX_DICTIONARY) -> dict[str, list[str]]:
-    """Sorted distinct values of each string column, from one aggregate with map-side
-    combine. Columns with more than ``max_levels`` values are left out (kept as text)."""
+    """Sorted distinct values of each string column with at most ``max_levels`` of them.
+
+    A HyperLogLog pass screens out wide columns first, so the exact sets (one
+    aggregate with map-side combine) stay small; wide columns are left out and
+    aggregated as text.
+    """
+    cols = small_columns(records, list(cols), max_levels)
     if not cols:
         return {}
     row = records.agg(*[F.slice(F.array_sort(F.collect_set(c)), 1, max_levels + 1).alias(c) for c in cols]).first()
