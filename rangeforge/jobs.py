@@ -539,3 +539,41 @@ def resume_leaderboard(spark: SparkSession, d: str, task_id: str = TASK, stop_af
 
     inputs = [TB.table_path(d, n) for n in ("model_predictions", "person_days", "model_catalog")]
     return resumable_leaderboard(spark, _store(spark, d, task_id), _catalog(spark, d), inputs, task_id, stop_after=stop_after, run_dir=run_dir)
+
+
+# ---------------------------------------------------------------- further reports
+
+MAX_TASKS = 1000
+
+
+def store_leaderboards_by_task(spark: SparkSession, d: str) -> DataFrame:
+    """The 96-model leaderboard of every task that has stored predictions, stacked with
+    ``task_id`` in front; ranks restart per task."""
+    tasks = [r["task_id"] for r in _predictions(spark, d).select("task_id").distinct().limit(MAX_TASKS + 1).collect()]
+    if len(tasks) > MAX_TASKS:
+        raise ValueError("too many tasks in the prediction store")
+    boards = []
+    for task in sorted(tasks):
+        b = LB.build_leaderboard(_store(spark, d, task), _catalog(spark, d))
+        boards.append(b.select(F.lit(task).alias("task_id"), *b.columns))
+    out = boards[0]
+    for b in boards[1:]:
+        out = out.unionByName(b)
+    return out
+
+
+def worker_coverage(spark: SparkSession, d: str, task_id: str = TASK) -> DataFrame:
+    """Per worker of the stored validation rows: how often the MAE range and the one-SD
+    range around the point forecast contain the actual, and the one-SD range's mean
+    width. Low coverage marks workers whose futures the ranges bracket poorly."""
+    ranges = R.pair_bounds(_store(spark, d, task_id).points).where(F.col("model_id").isin("jnt_rng_MAE", "jnt_rng_SD_1.0"))
+    y, c, f = F.col("actual_target"), F.col("predicted_ceiling"), F.col("predicted_floor")
+    inside = (f <= y) & (y <= c)
+    sd = F.col("model_id") == "jnt_rng_SD_1.0"
+    mae = F.col("model_id") == "jnt_rng_MAE"
+    return ranges.groupBy("sub_ID").agg(
+        F.count_if(sd).alias("rows"),
+        (F.count_if(sd & inside) / F.count_if(sd)).alias("sd_coverage"),
+        (F.count_if(mae & inside) / F.count_if(mae)).alias("mae_coverage"),
+        F.avg(F.when(sd, c - f)).alias("mean_sd_width"),
+    )

@@ -633,6 +633,17 @@ SELECT model_id, CAST(n AS BIGINT), NULL, NULL, NULL, NULL, PATLTF, AMORPDBF, AM
 FIXED_NETWORK_BOUND_METRICS = _fixed_network_metrics_sql()
 
 
+WORKER_COVERAGE = _store_sql(
+    """, r AS (SELECT model_id, sub_ID, y, c, fl FROM like_ranges WHERE model_id IN ('jnt_rng_MAE', 'jnt_rng_SD_1.0'))
+SELECT sub_ID, CAST(count(*) FILTER (WHERE model_id = 'jnt_rng_SD_1.0') AS BIGINT) AS rows,
+       count(*) FILTER (WHERE model_id = 'jnt_rng_SD_1.0' AND fl <= y AND y <= c) / count(*) FILTER (WHERE model_id = 'jnt_rng_SD_1.0') AS sd_coverage,
+       count(*) FILTER (WHERE model_id = 'jnt_rng_MAE' AND fl <= y AND y <= c) / count(*) FILTER (WHERE model_id = 'jnt_rng_MAE') AS mae_coverage,
+       avg(CASE WHEN model_id = 'jnt_rng_SD_1.0' THEN c - fl END) AS mean_sd_width
+FROM r GROUP BY sub_ID""",
+    ranges=True,
+)
+
+
 def _nan_safe(sql: str) -> str:
     """Wrap every ``isnan(x)`` as ``isnan(CAST(CAST(x AS VARCHAR) AS DOUBLE))``.
 
@@ -711,6 +722,7 @@ BY_QUERY = {
     "export_leaderboard_csv": LEADERBOARD_FROM_STORE,
     "resume_leaderboard": LEADERBOARD_FROM_STORE,
     "fixed_network_bound_metrics": FIXED_NETWORK_BOUND_METRICS,
+    "worker_coverage": WORKER_COVERAGE,
 }
 BY_QUERY = {name: _nan_safe(sql) for name, sql in BY_QUERY.items()}
 # The public constants carry the same NaN-safe text as BY_QUERY.

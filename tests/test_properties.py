@@ -131,3 +131,16 @@ def test_split_summary_adds_up(spark, sf_small):
     rows = {r["split"]: r for r in jobs.split_summary(spark, sf_small).collect()}
     assert sum(rows[s]["workers"] for s in ("train", "validation", "test")) == rows["all"]["workers"]
     assert sum(rows[s]["rows"] for s in ("train", "validation", "test")) == rows["all"]["rows"]
+
+
+def test_leaderboards_by_task_stack_the_single_task_boards(spark, sf_small):
+    stacked = jobs.store_leaderboards_by_task(spark, sf_small)
+    tasks = sorted(r["task_id"] for r in stacked.select("task_id").distinct().collect())
+    assert tasks
+    for task in tasks:
+        one = stacked.where(F.col("task_id") == task).drop("task_id")
+        direct = jobs.leaderboard_from_store(spark, sf_small, task)
+        a = sorted(one.collect(), key=lambda r: r["model_id"])
+        b = sorted(direct.collect(), key=lambda r: r["model_id"])
+        assert [r["model_id"] for r in a] == [r["model_id"] for r in b]
+        assert [r["rank"] for r in a] == [r["rank"] for r in b]
