@@ -32,7 +32,9 @@ def start_rollup_stream(stream: DataFrame, rollup_path: str, checkpoint_dir: str
     """Start the rollup query over a raw-log stream; changed person-days go to ``rollup_path``."""
     spark = stream.sparkSession
     use_disk_state(spark)
-    rolled = daily_rollup(usable_records(stream))
+    # Streaming state aggregates the attributes as text: a dictionary would need a
+    # pass over data that has not arrived yet.
+    rolled = daily_rollup(usable_records(stream), dictionaries={})
     changes = f"{rollup_path}/changes"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
