@@ -213,7 +213,7 @@ def prepare_model_table(spark: SparkSession, d: str, task_id: str = TASK, seed:
     """Write the model table of a task to the work folder and return it."""
     table = PR.prepare_model_table(_raw_panel(spark, d), _preset(spark, d, task_id), seed)
     path = fresh_work_path(spark, "prepare_model_table")
-    table.write.mode("overwrite").partitionBy("split").parquet(path)
+    table.write.mode("errorifexists").partitionBy("split").parquet(path)
     return spark.read.parquet(path).select(*table.columns)
 
 
@@ -444,11 +444,11 @@ def _train(spark: SparkSession, d: str, sides, job: str, task_id: str = TASK, se
     table, inputs, root = _model_table(spark, d, task_id, seed, job)
     cfg = N.TrainConfig(seed=seed)
     weights = N.train_networks(table.where(F.col("split") == "train"), inputs, N.network_specs(sides), task_id, cfg)
-    weights.write.mode("overwrite").parquet(f"{root}/network_weights")
+    weights.write.mode("errorifexists").parquet(f"{root}/network_weights")
     weights = spark.read.parquet(f"{root}/network_weights")
     valid = table.where(F.col("split") == "validation")
     preds = network_predictions(valid, weights)
-    preds.write.mode("overwrite").partitionBy("model_type").parquet(f"{root}/predictions")
+    preds.write.mode("errorifexists").partitionBy("model_type").parquet(f"{root}/predictions")
     return spark.read.parquet(f"{root}/predictions").select("model_id", "model_type", *KEYS, "predicted", "actual")
 
 

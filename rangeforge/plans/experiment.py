@@ -38,7 +38,7 @@ class ExperimentConfig:
 
 def write_model_table(panel: DataFrame, preset: TaskPreset, path: str, seed: int) -> DataFrame:
     table = prepare_model_table(panel, preset, seed)
-    table.write.mode("overwrite").partitionBy("split").parquet(path)
+    table.write.mode("errorifexists").partitionBy("split").parquet(path)
     return panel.sparkSession.read.parquet(path).select(*table.columns)
 
 
@@ -70,7 +70,7 @@ def run_experiment(panel: DataFrame, preset: TaskPreset, catalog: DataFrame, run
     point = cut_lineage(point)
 
     weights = N.train_networks(table.where(F.col("split") == "train"), inputs, N.network_specs(), preset.task_id, cfg.train, cfg.partitions)
-    weights.write.mode("overwrite").parquet(f"{run_dir}/network_weights")
+    weights.write.mode("errorifexists").parquet(f"{run_dir}/network_weights")
     weights = spark.read.parquet(f"{run_dir}/network_weights")
     networks = cut_lineage(network_predictions(valid, weights))
 

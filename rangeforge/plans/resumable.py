@@ -4,12 +4,14 @@ Metric rows are appended to a metric store under a run folder named for the
 inputs (their files' sizes and modification times) and the task. Each append is
 one committed Spark write, so an interrupted batch leaves nothing behind and a
 restart recomputes exactly the models without a committed row. The leaderboard
-is written once, after every model has its row; later runs read it back.
+is written once, after every model has its row, into its own attempt folder;
+later runs read the committed one back. Nothing is ever overwritten.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +48,17 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return h.hexdigest()[:24]
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path}/_SUCCESS")
+def _committed_attempt(spark: SparkSession, root: str) -> str | None:
+    """A committed ``attempt=`` folder under ``root``, if any (all committed attempts are equal)."""
+    if not path_exists(spark, root):
+        return None
+    jvm = spark.sparkContext._jvm
+    jroot = jvm.org.apache.hadoop.fs.Path(root)
+    fs = jroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for st in sorted(fs.listStatus(jroot), key=lambda s: s.getPath().getName()):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            return st.getPath().toString()
+    return None
 
 
 def _store_columns(df: DataFrame) -> DataFrame:
@@ -80,9 +91,10 @@ def resumable_leaderboard(
     exercise a restart. ``run_dir`` overrides the run folder derived from the inputs.
     """
     run = run_dir or work_path(spark, "resume_leaderboard", f"{task_id}-{input_fingerprint(spark, inputs)}")
-    board_path, metrics_path = f"{run}/leaderboard", f"{run}/metrics"
-    if _committed(spark, board_path):
-        return spark.read.parquet(board_path)
+    board_root, metrics_path = f"{run}/leaderboard", f"{run}/metrics"
+    done_board = _committed_attempt(spark, board_root)
+    if done_board:
+        return spark.read.parquet(done_board)
 
     batches_done = 0
 
@@ -121,5 +133,6 @@ def resumable_leaderboard(
     wanted = [spec.POINT_MODEL, *bound_ids, *range_ids]
     labels = catalog.select("model_id", "model_type", "model_parameters_description").unionByName(R.cross_range_labels(best, catalog))
     board = R.leaderboard([stored.where(F.col("model_id").isin(wanted))], labels)
-    board.write.mode("overwrite").parquet(board_path)
-    return spark.read.parquet(board_path)
+    attempt = f"{board_root}/attempt={uuid.uuid4().hex}"
+    board.write.mode("errorifexists").parquet(attempt)
+    return spark.read.parquet(attempt)

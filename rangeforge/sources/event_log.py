@@ -234,11 +234,11 @@ def write_record_tables(good: DataFrame, bad: DataFrame, table_path: str, quaran
     """Write the record table (partitioned by month of the record date) and its quarantine."""
     (
         good.withColumn("d0_month", F.date_format("d0_date", "yyyy-MM"))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("d0_month")
         .parquet(table_path)
     )
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    bad.write.mode("errorifexists").parquet(quarantine_path)
 
 
 def read_record_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -29,7 +29,7 @@ def load_panel(spark: SparkSession, path: str) -> DataFrame:
 
 def save_panel(panel: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Store a finished panel as Parquet so later runs skip the feature work."""
-    w = panel.write.mode("overwrite")
+    w = panel.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
