@@ -478,17 +478,10 @@ def run_experiment(spark: SparkSession, d: str, task_id: str = TASK, seed: int =
 
 def run_all_presets(spark: SparkSession, d: str, seed: int = SEED) -> DataFrame:
     from rangeforge.plans.experiment import ExperimentConfig
-    from rangeforge.plans.experiment import run_experiment as _run
+    from rangeforge.plans.experiment import run_all_presets as _run_all
 
     root = fresh_work_path(spark, "run_all_presets")
-    boards = []
-    for preset in sorted(_presets(spark, d), key=lambda p: p.task_id):
-        b = _run(_raw_panel(spark, d), preset, _catalog(spark, d), f"{root}/{preset.task_id}", ExperimentConfig(seed=seed))
-        boards.append(b.select(F.lit(preset.task_id).alias("task_id"), *b.columns))
-    out = boards[0]
-    for b in boards[1:]:
-        out = out.unionByName(b)
-    return out
+    return _run_all(_raw_panel(spark, d), _presets(spark, d), _catalog(spark, d), root, ExperimentConfig(seed=seed))
 
 
 def run_from_event_log(spark: SparkSession, d: str, task_id: str = TASK, seed: int = SEED) -> DataFrame:

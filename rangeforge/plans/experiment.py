@@ -19,7 +19,7 @@ from rangeforge.operators import network as N
 from rangeforge.operators import prepare as P
 from rangeforge.operators.forest import forest_forecast
 from rangeforge.plans import leaderboard as LB
-from rangeforge.plans.prepare import prepare_model_table
+from rangeforge.plans.prepare import prepare_model_table, split_rows
 from rangeforge.session import cut_lineage
 from rangeforge.sources import sinks
 from rangeforge.spec import KEYS, TaskPreset
@@ -36,12 +36,28 @@ class ExperimentConfig:
     best_k: int = 5
 
 
-def write_model_table(panel: DataFrame, preset: TaskPreset, path: str, seed: int) -> DataFrame:
-    table = prepare_model_table(panel, preset, seed)
+def write_model_table(panel: DataFrame, preset: TaskPreset, path: str, seed: int, split_table: DataFrame | None = None) -> DataFrame:
+    """Write the task's model table (partitioned by split) and read it back. ``split_table``
+    is a stored panel already filled, filtered and split (shared by all tasks of a run)."""
+    if split_table is None:
+        table = prepare_model_table(panel, preset, seed)
+    else:
+        table = P.select_task(split_table, preset, extra=("split",))
     table.write.mode("errorifexists").partitionBy("split").parquet(path)
     return panel.sparkSession.read.parquet(path).select(*table.columns)
 
 
+def write_split_table(panel: DataFrame, presets: list[TaskPreset], path: str, seed: int) -> DataFrame:
+    """Kept rows with their split and every column any of ``presets`` reads, written once
+    so several tasks share one null policy and one split."""
+    rows = split_rows(panel, seed)
+    cols = {"split", *spec.KEYS}
+    for p in presets:
+        cols |= set(P.task_inputs(rows.columns, p)) | {p.target, p.spread, p.naive_mean, p.naive_persistence}
+    rows.select(*[c for c in rows.columns if c in cols]).write.mode("errorifexists").partitionBy("split").parquet(path)
+    return panel.sparkSession.read.parquet(path)
+
+
 def require_rows(df: DataFrame, what: str) -> None:
     if df.limit(1).count() == 0:
         raise ValueError(f"{what} is empty; there are too few workers to split")
@@ -56,12 +72,19 @@ def network_predictions(valid: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-def run_experiment(panel: DataFrame, preset: TaskPreset, catalog: DataFrame, run_dir: str, cfg: ExperimentConfig = ExperimentConfig()) -> DataFrame:
+def run_experiment(
+    panel: DataFrame,
+    preset: TaskPreset,
+    catalog: DataFrame,
+    run_dir: str,
+    cfg: ExperimentConfig = ExperimentConfig(),
+    split_table: DataFrame | None = None,
+) -> DataFrame:
     """The full run of one task: 96 ranked models. Writes under ``run_dir``: the model
     table, the fitted network weights, every base model's validation predictions (one
     folder per model type) and the leaderboard as one CSV file."""
     spark = panel.sparkSession
-    table = write_model_table(panel, preset, f"{run_dir}/model_table", cfg.seed)
+    table = write_model_table(panel, preset, f"{run_dir}/model_table", cfg.seed, split_table)
     valid = table.where(F.col("split") == "validation")
     require_rows(valid, "the validation split")
     inputs = P.task_inputs(table.columns, preset)
@@ -90,3 +113,18 @@ def run_experiment(panel: DataFrame, preset: TaskPreset, catalog: DataFrame, run
     board = cut_lineage(LB.build_leaderboard(bs, catalog, k=cfg.best_k))
     sinks.export_csv(board, f"{run_dir}/leaderboard.csv", order_by=["rank"])
     return board
+
+
+def run_all_presets(panel: DataFrame, presets: list[TaskPreset], catalog: DataFrame, run_dir: str, cfg: ExperimentConfig = ExperimentConfig()) -> DataFrame:
+    """``run_experiment`` for every preset on one shared split; leaderboards stacked with
+    ``task_id`` in front, ranks per task."""
+    ordered = sorted(presets, key=lambda p: p.task_id)
+    shared = write_split_table(panel, ordered, f"{run_dir}/split_rows", cfg.seed)
+    boards = []
+    for preset in ordered:
+        b = run_experiment(panel, preset, catalog, f"{run_dir}/{preset.task_id}", cfg, split_table=shared)
+        boards.append(b.select(F.lit(preset.task_id).alias("task_id"), *b.columns))
+    out = boards[0]
+    for b in boards[1:]:
+        out = out.unionByName(b)
+    return out
