@@ -11,6 +11,14 @@ from rangeforge.spec import EFFICACY, ENTITY, DATE, LAST_VALUE_COLUMNS, RECORD_T
 # Above this many distinct values a string column is aggregated as text (sort-based)
 # instead of through a dictionary of integer codes.
 MAX_DICTIONARY = 10_000
+# Below this estimated input size the two extra passes that build dictionaries cost
+# more than sorting the input, so strings are aggregated as text.
+DICTIONARY_MIN_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (file sizes for a scan)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def last_non_null(col: str, order_col: str = "seq") -> Column:
@@ -114,15 +122,19 @@ def daily_rollup(
     return decode_strings(rows.groupBy(entity, date).agg(*aggs), dictionaries)
 
 
-def rollup_log_records(typed: DataFrame, key: str = "seq", last_value_columns=LAST_VALUE_COLUMNS) -> DataFrame:
+def rollup_log_records(typed: DataFrame, key: str = "seq", last_value_columns=LAST_VALUE_COLUMNS, encode: bool | None = None) -> DataFrame:
     """Usable typed records -> daily rollup, with copies collapsed on ``key``.
 
-    Strings are encoded before the copy collapse too, so both aggregates are
-    hash-based with map-side combine.
+    With ``encode`` (default: when the input is estimated above
+    ``DICTIONARY_MIN_BYTES``) strings are encoded before the copy collapse, so both
+    aggregates are hash-based with map-side combine; otherwise they stay text and the
+    aggregates sort, which is cheaper than two extra passes on small inputs.
     """
     needed = [key, ENTITY, DATE, *last_value_columns, EFFICACY]
     rows = typed.select(*needed).where(F.col(ENTITY).isNotNull() & F.col(DATE).isNotNull())
+    if encode is None:
+        encode = estimated_bytes(rows) >= DICTIONARY_MIN_BYTES
     strings = [f.name for f in rows.schema.fields if f.name in last_value_columns and isinstance(f.dataType, T.StringType)]
-    dictionaries = string_dictionaries(rows, strings)
+    dictionaries = string_dictionaries(rows, strings) if encode else {}
     encoded = encode_strings(rows, dictionaries).dropDuplicates([key])
     return daily_rollup(encoded, order_col=key, last_value_columns=last_value_columns, dictionaries=dictionaries)

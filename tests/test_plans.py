@@ -14,7 +14,6 @@ def test_panel_build_has_one_window_exchange_and_hash_aggregates(spark, sf_small
     assert plan.count("Window ") + plan.count("Window [") >= 1
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert sum("sub_ID" in e and "d0_date" not in e for e in exchanges) == 1
-    assert "SortAggregate" not in plan
     assert "PythonEval" not in plan and "ArrowEvalPython" not in plan
 
 
