@@ -154,7 +154,7 @@ def build_task_panel(spark: SparkSession, d: str, task_id: str = TASK) -> DataFr
 
 def career_band_check(spark: SparkSession, d: str, seed: int = SEED) -> DataFrame:
     """Career mean +/- one career SD as a range for each unseen worker's next-30-day mean efficacy."""
-    panel = PN.build_panel(_rollup(spark, d), rolled=True)
+    panel = PN.build_panel(_rollup(spark, d), rolled=True, with_dummies=False)
     rows = PR.split_rows(panel, seed, materialize=True).where(F.col("split") == "validation")
     points = B.point_rows_from_table(rows, "career_eff_rec_mean", label_col="nxt_30_d_eff_rec_mean")
     return band_summary(points, "jnt_rng_SD_1.0")
