@@ -76,7 +76,7 @@ def floor_metrics(rows: DataFrame, group=("model_id",), pred: str = "predicted",
     """PATLTF, AMORPDBF, AMIRPDAF and OFE, mirroring the ceiling metrics below the floor.
 
     The in-range term is taken over rows at or above the floor; ``as_coded=True``
-    takes it over the violating rows instead, as the original code did, which makes a
+    takes it over the violating rows instead (an alternative definition), which makes a
     never-violated floor's OFE infinite.
     """
     p, y = F.col(pred), F.col(actual)

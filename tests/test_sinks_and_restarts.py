@@ -34,7 +34,7 @@ def test_leaderboard_csv_round_trip(spark, sf_small):
 
 def test_csv_export_never_overwrites(spark):
     path = fresh_work_path(spark, "test_export") + ".csv"
-    df = spark.createDataFrame([(1, float("inf"), None)], "a int, b double, c double")
+    df = spark.createDataFrame([(1, float("inf"), None)], "a int, b double, c double")  # made-up row
     sinks.export_csv(df, path)
     back = sinks.read_csv(spark, path, "a int, b double, c double").collect()
     assert back[0]["b"] == float("inf") and back[0]["c"] is None

@@ -16,7 +16,10 @@ BASE = dt.date(2021, 1, 1)
 
 
 def _panel(spark, rows):
-    """Rollup-shaped rows from (worker, day, efficacy, teamworks); other counts are 0."""
+    """Rollup-shaped rows from (worker, day, efficacy, teamworks); other counts are 0.
+
+    The values are made up for the test.
+    """
     out = []
     for worker, day, eff, tw in rows:
         rec = {"sub_ID": worker, "d0_date": BASE + dt.timedelta(days=day - 1), "d0_eff_rec_val": eff}
