@@ -169,13 +169,16 @@ def band_summary(points: DataFrame, range_id: str) -> DataFrame:
     if points.limit(1).count() == 0:
         raise ValueError("the validation split is empty; there are too few workers to split")
     rng = R.pair_bounds(points).where(F.col("model_id") == range_id)
-    rm = M.range_metrics(rng).select("PATOR", "MSADRE", "ORP")
+    rm = M.range_metrics(rng).select("PATOR", "MSADRE", "ORP").first()
     head = points.agg(
         F.count_distinct("sub_ID").alias("workers"),
         F.count(F.lit(1)).alias("rows"),
         F.avg(F.abs(F.col("y") - F.col("t"))).alias("MAE"),
+    ).first()
+    return points.sparkSession.createDataFrame(
+        [(head["workers"], head["rows"], head["MAE"], rm["PATOR"], rm["MSADRE"], rm["ORP"])],
+        "workers bigint, rows bigint, MAE double, PATOR double, MSADRE double, ORP double",
     )
-    return head.crossJoin(rm).select("workers", "rows", "MAE", "PATOR", "MSADRE", "ORP")
 
 
 # ---------------------------------------------------------------- stored panel

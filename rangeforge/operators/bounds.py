@@ -44,10 +44,14 @@ def point_rows_from_table(rows: DataFrame, point_col: str, spread_col: str = "ca
     )
 
 
+def global_mae(points: DataFrame) -> float | None:
+    """Mean |y - t| over all rows (one aggregate; a single number reaches the driver)."""
+    return points.agg(F.avg(F.abs(F.col("y") - F.col("t")))).first()[0]
+
+
 def with_global_mae(points: DataFrame) -> DataFrame:
-    """Add ``mae``: mean |y - t| over all rows, a one-row aggregate joined by broadcast."""
-    mae = points.agg(F.avg(F.abs(F.col("y") - F.col("t"))).alias("mae"))
-    return points.crossJoin(F.broadcast(mae))
+    """Add ``mae``, the global mean absolute error, as a literal column."""
+    return points.withColumn("mae", F.lit(global_mae(points)).cast("double"))
 
 
 def _mae_bounds(t: Column, mae: Column) -> list[tuple[str, str, Column]]:

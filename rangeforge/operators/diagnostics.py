@@ -20,12 +20,11 @@ from rangeforge.spec import CEILING, KEYS
 def point_diagnostics(points: DataFrame, tol: float = 0.1, bins: int = 20) -> DataFrame:
     """Predicted against actual in ``bins`` bins on a shared axis, zoned 'above', 'within'
     or 'below' a band of ``tol`` around the actual."""
-    top = points.agg(F.max(F.greatest("t", "y")).alias("_top"))
+    top = F.lit(points.agg(F.max(F.greatest("t", "y"))).first()[0]).cast("double")
     t, y = F.col("t"), F.col("y")
     zone = F.when(t > y + tol, F.lit("above")).when(t < y - tol, F.lit("below")).otherwise(F.lit("within"))
     return (
-        points.crossJoin(F.broadcast(top))
-        .select(bin_of(y, F.col("_top"), bins).alias("actual_bin"), bin_of(t, F.col("_top"), bins).alias("predicted_bin"), zone.alias("zone"))
+        points.select(bin_of(y, top, bins).alias("actual_bin"), bin_of(t, top, bins).alias("predicted_bin"), zone.alias("zone"))
         .groupBy("actual_bin", "predicted_bin", "zone")
         .agg(F.count(F.lit(1)).alias("rows"))
     )

@@ -141,22 +141,22 @@ def task_inputs(columns, preset: TaskPreset) -> list[str]:
 
 def standardize(rows: DataFrame, cols, split_col: str = "split", fit_split: str = "train") -> DataFrame:
     """Z-score ``cols`` with the mean and population SD of the ``fit_split`` rows
-    ((x - m) / s, or x - m when s is 0). The statistics are one row, joined by broadcast."""
+    ((x - m) / s, or x - m when s is 0). The statistics are one aggregate (two numbers
+    per column reach the driver) and enter the projection as literals."""
     stats = rows.where(F.col(split_col) == fit_split).agg(
         *[F.avg(F.col(c).cast("double")).alias(f"_m_{i}") for i, c in enumerate(cols)],
         *[F.stddev_pop(F.col(c).cast("double")).alias(f"_s_{i}") for i, c in enumerate(cols)],
-    )
-    joined = rows.crossJoin(F.broadcast(stats))
+    ).first()
     out = []
     for name in rows.columns:
         if name in cols:
             i = list(cols).index(name)
-            centred = F.col(name).cast("double") - F.col(f"_m_{i}")
-            s = F.col(f"_s_{i}")
-            out.append(F.when(s == 0, centred).otherwise(centred / s).alias(name))
+            centred = F.col(name).cast("double") - F.lit(stats[f"_m_{i}"]).cast("double")
+            s = stats[f"_s_{i}"]
+            out.append((centred if s == 0 else centred / F.lit(s)).alias(name))
         else:
             out.append(F.col(name))
-    return joined.select(*out)
+    return rows.select(*out)
 
 
 def split_summary(rows: DataFrame, entity: str = ENTITY, split_col: str = "split") -> DataFrame:

@@ -94,19 +94,16 @@ def _range_schema() -> str:
 
 def cross_range_labels(best: DataFrame, catalog: DataFrame) -> DataFrame:
     """``model_id, model_type, model_parameters_description`` of the cross ranges:
-    'C: <ceiling description>, F: <floor description>'."""
+    'C: <ceiling description>, F: <floor description>'. Built on the driver from the
+    best lists (at most k per side)."""
     desc = catalog.select("model_id", "model_parameters_description")
-    c = best.where(F.col("model_type") == CEILING).join(desc, "model_id", "left").select(
-        F.col("rank").alias("j"), F.col("model_parameters_description").alias("cd")
-    )
-    f = best.where(F.col("model_type") == FLOOR).join(desc, "model_id", "left").select(
-        F.col("rank").alias("i"), F.col("model_parameters_description").alias("fd")
-    )
-    return f.crossJoin(c).select(
-        F.concat(F.lit(f"{spec.RANGE_PREFIX}cstm_F"), F.col("i").cast("string"), F.lit("_C"), F.col("j").cast("string")).alias("model_id"),
-        F.lit(JOINT_RANGE).alias("model_type"),
-        F.concat(F.lit("C: "), F.coalesce("cd", F.lit("")), F.lit(", F: "), F.coalesce("fd", F.lit(""))).alias("model_parameters_description"),
-    )
+    chosen = best.join(desc, "model_id", "left").collect()
+    if len(chosen) > MAX_BEST:
+        raise ValueError("too many best bounds to pair")
+    ceilings = sorted((r["rank"], r["model_parameters_description"] or "") for r in chosen if r["model_type"] == CEILING)
+    floors = sorted((r["rank"], r["model_parameters_description"] or "") for r in chosen if r["model_type"] == FLOOR)
+    rows = [(cross_range_id(i, j), JOINT_RANGE, f"C: {cd}, F: {fd}") for i, fd in floors for j, cd in ceilings]
+    return catalog.sparkSession.createDataFrame(rows, "model_id string, model_type string, model_parameters_description string")
 
 
 def leaderboard(metric_rows: list[DataFrame], labels: DataFrame, group: tuple[str, ...] = ()) -> DataFrame:
