@@ -13,16 +13,7 @@ def clip_bound(c: Column) -> Column:
     return F.greatest(F.when(~F.isnan(c), c), F.lit(0.0))
 
 
-def nan_to_null(c: Column) -> Column:
-    return F.when(~F.isnan(c), c)
-
-
 def bin_of(v: Column, top: Column, bins: int) -> Column:
     """Bin 1..bins of ``v`` on [0, top]; 0 below zero; 1 when top <= 0."""
     raw = F.least(F.lit(bins), (F.floor(F.lit(float(bins)) * v / top) + 1).cast("int"))
     return F.when(top <= 0, F.lit(1)).when(v < 0, F.lit(0)).otherwise(raw).cast("int")
-
-
-def share(cond: Column) -> Column:
-    """Share of rows where ``cond`` holds (an aggregate)."""
-    return F.count_if(cond) / F.count(F.lit(1))

@@ -19,13 +19,19 @@ from rangeforge.operators import metrics as M
 from rangeforge.operators import prepare as P
 from rangeforge.operators import ranges as R
 from rangeforge.operators import windows as W
+from rangeforge.operators import forest as FO
+from rangeforge.operators import losses as LO
+from rangeforge.operators import network as N
 from rangeforge.operators.encode import encode_record_types as _encode_types
 from rangeforge.operators.rollup import rollup_log_records
 from rangeforge.plans import leaderboard as LB
 from rangeforge.plans import panel as PN
+from rangeforge.plans import experiment as EX
 from rangeforge.plans import prepare as PR
-from rangeforge.session import fresh_work_path
+from rangeforge.plans.resumable import resumable_leaderboard
+from rangeforge.session import cut_lineage, fresh_work_path
 from rangeforge.sources import event_log as EL
+from rangeforge.sources import sinks
 from rangeforge.sources import tables as TB
 from rangeforge.spec import KEYS
 
@@ -163,7 +169,6 @@ def career_band_check(spark: SparkSession, d: str, seed: int = SEED) -> DataFram
 def band_summary(points: DataFrame, range_id: str) -> DataFrame:
     """Workers, rows, MAE and the range metrics of one spread range over ``points``;
     fails clearly when there are no rows."""
-    from rangeforge.session import cut_lineage
 
     points = cut_lineage(points)
     if points.limit(1).count() == 0:
@@ -304,8 +309,6 @@ def floor_metrics_as_coded(spark: SparkSession, d: str, task_id: str = TASK) ->
 
 
 def _best(bs: LB.BoundSet, as_coded: bool = False) -> DataFrame:
-    from rangeforge.session import cut_lineage
-
     return cut_lineage(R.best_bounds(M.bound_metrics(LB.all_bounds(bs), as_coded=as_coded)))
 
 
@@ -344,7 +347,6 @@ def leaderboard(spark: SparkSession, d: str, seed: int = SEED) -> DataFrame:
     table = PR.prepare_model_table(_raw_panel(spark, d), _preset(spark, d, "eff_30"), seed)
     rows = table.where(F.col("split") == "validation")
     points = B.point_rows_from_table(rows, "career_eff_rec_mean")
-    from rangeforge.session import cut_lineage
 
     bs = LB.BoundSet(cut_lineage(points), None, point_model="naive_mean")
     return LB.build_leaderboard(bs, _catalog(spark, d), point_label=(spec.BASE_TARGET, "career mean efficacy"))
@@ -380,9 +382,7 @@ def coverage_by_multiplier(spark: SparkSession, d: str, task_id: str = TASK) ->
 
 
 def score_losses(spark: SparkSession, d: str) -> DataFrame:
-    from rangeforge.operators.losses import score_losses as _score_losses
-
-    return _score_losses(_predictions(spark, d).dropDuplicates(["model_id", "task_id", *KEYS]))
+    return LO.score_losses(_predictions(spark, d).dropDuplicates(["model_id", "task_id", *KEYS]))
 
 
 def _weights(spark: SparkSession, d: str, task_id: str):
@@ -390,9 +390,7 @@ def _weights(spark: SparkSession, d: str, task_id: str):
 
 
 def score_networks(spark: SparkSession, d: str, task_id: str = TASK) -> DataFrame:
-    from rangeforge.operators.network import score_networks as _score
-
-    return _score(_panel(spark, d), _weights(spark, d, task_id))
+    return N.score_networks(_panel(spark, d), _weights(spark, d, task_id))
 
 
 def _bound_sweep_metrics(bounds: DataFrame) -> DataFrame:
@@ -402,35 +400,24 @@ def _bound_sweep_metrics(bounds: DataFrame) -> DataFrame:
 
 def fixed_network_bound_metrics(spark: SparkSession, d: str, task_id: str = TASK, seed: int = SEED) -> DataFrame:
     """Ceiling and floor metrics of the stored networks of a task on the prepared validation rows."""
-    from rangeforge.plans.experiment import network_predictions
-
     table = PR.prepare_model_table(_raw_panel(spark, d), _preset(spark, d, task_id), seed)
     valid = table.where(F.col("split") == "validation")
-    weights = spark.createDataFrame(_weights(spark, d, task_id), schema=_weights_schema())
-    return _bound_sweep_metrics(network_predictions(valid, weights))
+    return _bound_sweep_metrics(EX.network_predictions(valid, _weights(spark, d, task_id)))
 
 
-def _weights_schema():
-    from rangeforge.operators.network import WEIGHTS_SCHEMA
-
-    return WEIGHTS_SCHEMA
 
 
 def _model_table(spark: SparkSession, d: str, task_id: str, seed: int, job: str):
-    from rangeforge.plans.experiment import require_rows, write_model_table
-
     preset = _preset(spark, d, task_id)
     root = fresh_work_path(spark, job)
-    table = write_model_table(_raw_panel(spark, d), preset, f"{root}/model_table", seed)
-    require_rows(table.where(F.col("split") == "validation"), "the validation split")
+    table = EX.write_model_table(_raw_panel(spark, d), preset, f"{root}/model_table", seed)
+    EX.require_rows(table.where(F.col("split") == "validation"), "the validation split")
     return table, P.task_inputs(table.columns, preset), root
 
 
 def forest_forecast(spark: SparkSession, d: str, task_id: str = TASK, seed: int = SEED, num_trees: int = 300, max_depth: int = 8) -> DataFrame:
-    from rangeforge.operators.forest import forest_forecast as _forest
-
     table, inputs, _ = _model_table(spark, d, task_id, seed, "forest_forecast")
-    return _forest(table, inputs, seed, num_trees, max_depth)
+    return FO.forest_forecast(table, inputs, seed, num_trees, max_depth)
 
 
 def forest_point_metrics(spark: SparkSession, d: str, task_id: str = TASK, seed: int = SEED) -> DataFrame:
@@ -441,16 +428,13 @@ def forest_point_metrics(spark: SparkSession, d: str, task_id: str = TASK, seed:
 
 
 def _train(spark: SparkSession, d: str, sides, job: str, task_id: str = TASK, seed: int = SEED):
-    from rangeforge.operators import network as N
-    from rangeforge.plans.experiment import network_predictions
-
     table, inputs, root = _model_table(spark, d, task_id, seed, job)
     cfg = N.TrainConfig(seed=seed)
     weights = N.train_networks(table.where(F.col("split") == "train"), inputs, N.network_specs(sides), task_id, cfg)
     weights.write.mode("errorifexists").parquet(f"{root}/network_weights")
     weights = spark.read.parquet(f"{root}/network_weights")
     valid = table.where(F.col("split") == "validation")
-    preds = network_predictions(valid, weights)
+    preds = EX.network_predictions(valid, weights.collect())
     preds.write.mode("errorifexists").partitionBy("model_type").parquet(f"{root}/predictions")
     return spark.read.parquet(f"{root}/predictions").select("model_id", "model_type", *KEYS, "predicted", "actual")
 
@@ -473,38 +457,27 @@ def network_bound_sweep(spark: SparkSession, d: str, task_id: str = TASK, seed:
 
 
 def run_experiment(spark: SparkSession, d: str, task_id: str = TASK, seed: int = SEED) -> DataFrame:
-    from rangeforge.plans.experiment import ExperimentConfig
-    from rangeforge.plans.experiment import run_experiment as _run
-
-    return _run(_raw_panel(spark, d), _preset(spark, d, task_id), _catalog(spark, d), fresh_work_path(spark, "run_experiment"), ExperimentConfig(seed=seed))
+    return EX.run_experiment(_raw_panel(spark, d), _preset(spark, d, task_id), _catalog(spark, d), fresh_work_path(spark, "run_experiment"), EX.ExperimentConfig(seed=seed))
 
 
 def run_all_presets(spark: SparkSession, d: str, seed: int = SEED) -> DataFrame:
-    from rangeforge.plans.experiment import ExperimentConfig
-    from rangeforge.plans.experiment import run_all_presets as _run_all
-
     root = fresh_work_path(spark, "run_all_presets")
-    return _run_all(_raw_panel(spark, d), _presets(spark, d), _catalog(spark, d), root, ExperimentConfig(seed=seed))
+    return EX.run_all_presets(_raw_panel(spark, d), _presets(spark, d), _catalog(spark, d), root, EX.ExperimentConfig(seed=seed))
 
 
 def run_from_event_log(spark: SparkSession, d: str, task_id: str = TASK, seed: int = SEED) -> DataFrame:
     """The upload path: validate the log, build and store the panel, run the experiment on it."""
-    from rangeforge.plans.experiment import ExperimentConfig
-    from rangeforge.plans.experiment import run_experiment as _run
-
     root = fresh_work_path(spark, "run_from_event_log")
     good, bad = EL.ingest_event_log(_log(spark, d))
     EL.write_record_tables(good, bad, f"{root}/records", f"{root}/quarantine")
     panel = PN.build_panel(EL.read_record_table(spark, f"{root}/records"))
     TB.save_panel(panel, f"{root}/panel")
     stored = spark.read.parquet(f"{root}/panel")
-    return _run(stored, _preset(spark, d, task_id), _catalog(spark, d), f"{root}/experiment", ExperimentConfig(seed=seed))
+    return EX.run_experiment(stored, _preset(spark, d, task_id), _catalog(spark, d), f"{root}/experiment", EX.ExperimentConfig(seed=seed))
 
 
 def save_predictions(spark: SparkSession, d: str, task_id: str = TASK) -> DataFrame:
     """Store BT (unclipped), the clipped networks and the 20 derived bounds, one folder per model type."""
-    from rangeforge.sources import sinks
-
     bs = _store(spark, d, task_id)
     base = B.point_as_bound_rows(bs.points, spec.POINT_MODEL).unionByName(B.derived_bounds(bs.points)).unionByName(bs.networks)
     path = fresh_work_path(spark, "save_predictions")
@@ -520,9 +493,6 @@ LEADERBOARD_SCHEMA = (
 
 
 def export_leaderboard_csv(spark: SparkSession, d: str, task_id: str = TASK) -> DataFrame:
-    from rangeforge.session import cut_lineage
-    from rangeforge.sources import sinks
-
     board = cut_lineage(leaderboard_from_store(spark, d, task_id))
     path = sinks.export_csv(board, fresh_work_path(spark, "export_leaderboard_csv") + ".csv", order_by=["rank"])
     return sinks.read_csv(spark, path, LEADERBOARD_SCHEMA)
@@ -531,7 +501,6 @@ def export_leaderboard_csv(spark: SparkSession, d: str, task_id: str = TASK) ->
 def resume_leaderboard(spark: SparkSession, d: str, task_id: str = TASK, stop_after: int | None = None, run_dir: str | None = None) -> DataFrame:
     """The store-based leaderboard, resumable: finished models are recorded under a run
     folder named for the inputs, and a restart computes only the missing ones."""
-    from rangeforge.plans.resumable import resumable_leaderboard
 
     inputs = [TB.table_path(d, n) for n in ("model_predictions", "person_days", "model_catalog")]
     return resumable_leaderboard(spark, _store(spark, d, task_id), _catalog(spark, d), inputs, task_id, stop_after=stop_after, run_dir=run_dir)

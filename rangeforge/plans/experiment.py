@@ -63,9 +63,10 @@ def require_rows(df: DataFrame, what: str) -> None:
         raise ValueError(f"{what} is empty; there are too few workers to split")
 
 
-def network_predictions(valid: DataFrame, weights: DataFrame) -> DataFrame:
-    """Scored validation rows of fitted networks in the long bound layout (clipped)."""
-    scored = N.score_networks(valid, weights.collect())
+def network_predictions(valid: DataFrame, weights) -> DataFrame:
+    """Scored validation rows of fitted networks in the long bound layout (clipped);
+    ``weights`` are rows in the network-weights layout."""
+    scored = N.score_networks(valid, weights)
     side = F.when(F.col("model_id").startswith(spec.CEILING_PREFIX), F.lit(spec.CEILING)).otherwise(F.lit(spec.FLOOR))
     return scored.join(valid.select(*KEYS, F.col("label").alias("actual")), list(KEYS)).select(
         "model_id", side.alias("model_type"), *KEYS, clip_bound(F.col("value")).alias("predicted"), "actual"
@@ -94,7 +95,7 @@ def run_experiment(
 
     weights = N.train_networks(table.where(F.col("split") == "train"), inputs, N.network_specs(), preset.task_id, cfg.train, cfg.partitions)
     weights.write.mode("errorifexists").parquet(f"{run_dir}/network_weights")
-    weights = spark.read.parquet(f"{run_dir}/network_weights")
+    weights = spark.read.parquet(f"{run_dir}/network_weights").collect()
     networks = cut_lineage(network_predictions(valid, weights))
 
     points = point.join(valid.select(*KEYS, F.col(preset.spread).cast("double").alias("spread")), list(KEYS)).select(
