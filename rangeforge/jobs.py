@@ -43,7 +43,7 @@ SEED = spec.DEFAULT_SEED
 
 
 def _log(spark: SparkSession, d: str) -> DataFrame:
-    return EL.read_behavior_log(spark, TB.table_path(d, "behavior_records"))
+    return EL.read_event_log(spark, TB.table_path(d, "behavior_records"))
 
 
 def _records(spark: SparkSession, d: str) -> DataFrame:
@@ -113,45 +113,39 @@ def daily_rollup(spark: SparkSession, d: str) -> DataFrame:
 
 
 def calendar_parts(spark: SparkSession, d: str) -> DataFrame:
-    return _rollup(spark, d).select(*KEYS, *W.calendar_parts_columns())
+    return W.calendar_parts(_rollup(spark, d), keep=list(KEYS))
 
 
 def calendar_lags(spark: SparkSession, d: str) -> DataFrame:
-    return PN.rollup_with_columns(_rollup(spark, d), W.lag_columns)
+    return W.calendar_lags(_rollup(spark, d), keep=list(KEYS))
 
 
 def trailing_window_7(spark: SparkSession, d: str) -> DataFrame:
-    return PN.rollup_with_columns(_rollup(spark, d), lambda: W.trailing_columns(7))
+    return W.trailing_window(_rollup(spark, d), 7, keep=list(KEYS))
 
 
 def trailing_window_30(spark: SparkSession, d: str) -> DataFrame:
-    return PN.rollup_with_columns(_rollup(spark, d), lambda: W.trailing_columns(30))
+    return W.trailing_window(_rollup(spark, d), 30, keep=list(KEYS))
 
 
 def career_stats(spark: SparkSession, d: str) -> DataFrame:
-    return PN.rollup_with_columns(_rollup(spark, d), W.career_stats_columns)
+    return W.career_stats(_rollup(spark, d), keep=list(KEYS))
 
 
 def career_rates(spark: SparkSession, d: str) -> DataFrame:
-    names = [f"career_{b}_rec_per_cal_d" for b, _ in spec.BEHAVIOURS] + [f"career_{b}_rec_per_d_pres" for b, _ in spec.BEHAVIOURS]
-
-    def cols():
-        rates = W.career_rate_columns()
-        return [rates[n].alias(n) for n in names]
-
-    return PN.rollup_with_columns(_rollup(spark, d), cols)
+    return W.career_rates(_rollup(spark, d), keep=list(KEYS))
 
 
 def next_day_targets(spark: SparkSession, d: str) -> DataFrame:
-    return PN.rollup_with_columns(_rollup(spark, d), W.next_day_columns)
+    return W.next_day_targets(_rollup(spark, d), keep=list(KEYS))
 
 
 def forward_window_7(spark: SparkSession, d: str) -> DataFrame:
-    return PN.rollup_with_columns(_rollup(spark, d), lambda: W.forward_columns(7))
+    return W.forward_window(_rollup(spark, d), 7, keep=list(KEYS))
 
 
 def forward_window_30(spark: SparkSession, d: str) -> DataFrame:
-    return PN.rollup_with_columns(_rollup(spark, d), lambda: W.forward_columns(30))
+    return W.forward_window(_rollup(spark, d), 30, keep=list(KEYS))
 
 
 def build_task_panel(spark: SparkSession, d: str, task_id: str = TASK) -> DataFrame:
@@ -241,14 +235,8 @@ def standardize(spark: SparkSession, d: str, task_id: str = TASK, seed: int = SE
 
 def attach_predictions(spark: SparkSession, d: str) -> DataFrame:
     """Stored predictions with the panel's spread and the panel's own target of the task."""
-    preds = _predictions(spark, d).dropDuplicates(["model_id", "task_id", *KEYS])
-    panel = _raw_panel(spark, d).select(*KEYS, "career_eff_rec_sd", "nxt_30_d_eff_rec_mean", "nxt_7_d_eff_rec_mean").dropDuplicates(list(KEYS))
-    target = F.when(F.col("task_id") == "eff_30", F.col("nxt_30_d_eff_rec_mean")).when(
-        F.col("task_id") == "eff_7", F.col("nxt_7_d_eff_rec_mean")
-    )
-    return preds.join(panel, list(KEYS), "left").select(
-        "model_id", "task_id", *KEYS, "value", "actual", F.col("career_eff_rec_sd").alias("spread"), target.alias("panel_target")
-    )
+    targets = {p.task_id: p.target for p in _presets(spark, d) if p.task_id in ("eff_7", "eff_30")}
+    return B.attach_predictions(_predictions(spark, d), _raw_panel(spark, d), targets)
 
 
 def naive_forecast(spark: SparkSession, d: str) -> DataFrame:
@@ -266,19 +254,19 @@ def _bound_rows(bounds: DataFrame) -> DataFrame:
 
 
 def mae_ceiling(spark: SparkSession, d: str, task_id: str = TASK) -> DataFrame:
-    return _bound_rows(B.mae_bounds(_store(spark, d, task_id).points).where(F.col("model_id") == "clng_MAE"))
+    return _bound_rows(B.mae_ceiling(_store(spark, d, task_id).points))
 
 
 def mae_floor(spark: SparkSession, d: str, task_id: str = TASK) -> DataFrame:
-    return _bound_rows(B.mae_bounds(_store(spark, d, task_id).points).where(F.col("model_id") == "flr_MAE"))
+    return _bound_rows(B.mae_floor(_store(spark, d, task_id).points))
 
 
 def sd_ceiling(spark: SparkSession, d: str, task_id: str = TASK) -> DataFrame:
-    return _bound_rows(B.sd_bounds(_store(spark, d, task_id).points).where(F.col("model_type") == spec.CEILING))
+    return _bound_rows(B.sd_ceiling(_store(spark, d, task_id).points))
 
 
 def sd_floor(spark: SparkSession, d: str, task_id: str = TASK) -> DataFrame:
-    return _bound_rows(B.sd_bounds(_store(spark, d, task_id).points).where(F.col("model_type") == spec.FLOOR))
+    return _bound_rows(B.sd_floor(_store(spark, d, task_id).points))
 
 
 def point_metrics(spark: SparkSession, d: str) -> DataFrame:

@@ -128,3 +128,38 @@ def naive_forecast(panel: DataFrame, presets: list[TaskPreset]) -> DataFrame:
                 )
             )
     return panel.select(*KEYS, F.inline(F.array(*items))).select("task_id", "model_id", *KEYS, "value", "actual")
+
+
+def mae_ceiling(points: DataFrame) -> DataFrame:
+    """``clng_MAE`` rows: max(0, t + MAE)."""
+    return mae_bounds(points).where(F.col("model_id") == "clng_MAE")
+
+
+def mae_floor(points: DataFrame) -> DataFrame:
+    """``flr_MAE`` rows: max(0, t - MAE)."""
+    return mae_bounds(points).where(F.col("model_id") == "flr_MAE")
+
+
+def sd_ceiling(points: DataFrame, multipliers=spec.SD_MULTIPLIERS) -> DataFrame:
+    """``clng_SD_<k>`` rows: max(0, t + k * spread)."""
+    return sd_bounds(points, multipliers).where(F.col("model_type") == CEILING)
+
+
+def sd_floor(points: DataFrame, multipliers=spec.SD_MULTIPLIERS) -> DataFrame:
+    """``flr_SD_<k>`` rows: max(0, t - k * spread)."""
+    return sd_bounds(points, multipliers).where(F.col("model_type") == FLOOR)
+
+
+def attach_predictions(predictions: DataFrame, panel: DataFrame, targets: dict[str, str], spread_col: str = "career_eff_rec_sd") -> DataFrame:
+    """Stored predictions (one row per model, task and key) with the panel row's spread and
+    the panel's own target of the task (``targets`` maps task id to target column); both
+    null when no panel row matches. Copies on either side collapse on their keys."""
+    preds = predictions.dropDuplicates(["model_id", "task_id", *KEYS])
+    target_cols = sorted(set(targets.values()))
+    side = panel.select(*KEYS, spread_col, *target_cols).dropDuplicates(list(KEYS))
+    target = F.lit(None).cast("double")
+    for task, col in sorted(targets.items(), reverse=True):
+        target = F.when(F.col("task_id") == task, F.col(col).cast("double")).otherwise(target)
+    return preds.join(side, list(KEYS), "left").select(
+        "model_id", "task_id", *KEYS, "value", "actual", F.col(spread_col).alias("spread"), target.alias("panel_target")
+    )

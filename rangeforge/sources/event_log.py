@@ -87,6 +87,13 @@ def read_behavior_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_LOG_SCHEMA).parquet(path)
 
 
+def read_event_log(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """Read a behaviour log in the raw-log schema: CSV with a header (``fmt="csv"`` or a
+    ``.csv`` path) or Parquet."""
+    fmt = fmt or ("csv" if path.lower().endswith(".csv") else "parquet")
+    return read_event_log_csv(spark, path) if fmt == "csv" else read_behavior_log(spark, path)
+
+
 def read_event_log_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV behaviour log with a header line.
 
