@@ -91,9 +91,21 @@ def fresh_work_path(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
+    """Materialise ``df`` in the shared checkpoint folder (survives executor loss).
+
+    The rows are cached while the checkpoint is written, so they are computed once
+    (an eager checkpoint otherwise computes its input a second time to write it);
+    the cache is dropped as soon as the checkpoint files exist. Partitioning and
+    order are kept.
+    """
+    from pyspark import StorageLevel
+
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
