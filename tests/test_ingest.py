@@ -93,3 +93,13 @@ def test_csv_log_without_seq_gets_file_order(spark, tmp_path):
     back = EL.read_event_log_csv(spark, path).orderBy("seq").collect()
     assert [r["sub_sex"] for r in back] == ["F", "M"]
     assert back[0]["seq"] < back[1]["seq"]
+
+
+def test_read_event_log_picks_the_format_from_the_path(spark, sf_tiny, tmp_path):
+    parquet = EL.read_event_log(spark, f"{sf_tiny}/behavior_records.parquet")
+    assert parquet.schema == EL.RAW_LOG_SCHEMA
+    path = str(tmp_path / "upload.csv")
+    with open(path, "w") as fh:
+        fh.write("seq,sub_ID,event_date,record_comptype\n5,1,2021-01-02,Idea\n")  # made-up upload line
+    row = EL.read_event_log(spark, path).first()
+    assert row["seq"] == 5 and row["record_comptype"] == "Idea" and row["sub_sex"] is None
