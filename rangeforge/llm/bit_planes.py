@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from rangeforge.llm.local_sets import join_sets, settled
+
 #: Query-block pairs that are compared at once.
 PAIRS_AT_ONCE = 1 << 15
 #: Planes added between two looks for blocks to abandon.
@@ -38,9 +40,9 @@ def linked_roots(fingerprints: np.ndarray, group: np.ndarray, radius: int) -> np
         count = blocks[at:to]
         query = np.repeat(np.arange(at, to), count)
         block = first_block[query] + np.arange(len(query)) - np.repeat(np.cumsum(count) - count, count)
-        _join(roots, *_close(fingerprints, planes, query, block, ends, radius))
+        join_sets(roots, *_close(fingerprints, planes, query, block, ends, radius))
         at = to
-    return _settled(roots)
+    return settled(roots)
 
 
 def _planes(fingerprints: np.ndarray) -> np.ndarray:
@@ -72,21 +74,3 @@ def _close(fingerprints, planes, query, block, ends, radius) -> tuple[np.ndarray
     a, b = query[pair], block[pair] * 64 + lane
     inside = (b > a) & (b < ends[a])
     return a[inside], b[inside]
-
-
-def _join(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Merge the sets of linked rows in place; a set's root is its smallest row."""
-    while len(a):
-        roots[:] = _settled(roots)
-        a, b = roots[a], roots[b]
-        apart = a != b
-        a, b = a[apart], b[apart]
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-
-
-def _settled(roots: np.ndarray) -> np.ndarray:
-    while True:
-        up = roots[roots]
-        if np.array_equal(up, roots):
-            return roots
-        roots = up

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rangeforge.llm import line_dedup, line_quality, packing, phrase_index, simhash
+from rangeforge.llm import embedding_dedup, line_dedup, line_quality, packing, personal_data, phrase_index, repeated_passages, section_tokens, simhash, word_model
+from rangeforge.llm.common import stored
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -65,3 +66,50 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     packed = packing.pack(packing.token_pieces(_table(spark, tables_dir, "documents"), tokenizer))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def section_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every line of every document, from one encoding of the whole text."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return section_tokens.count_by_section(_table(spark, tables_dir, "documents"), ranks)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document; one seventh of them is held out of training."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_remainder("doc_id", 7) == 2, F.lit(False))
+    training = docs.where(~held_out)
+    counts = stored(word_model.count_words(training), "word-counts")
+    words = word_model.vocabulary(counts)
+    scores = word_model.score(docs, counts, words, word_model.train(training, words))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(words.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emails, IP addresses, card and phone numbers in every document."""
+    found = personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
+
+    def joined(spans):
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+
+    def count(kind: str):
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data.KINDS]
+    rank = F.array(*[F.lit(k) for k in personal_data.KINDS])
+    every = F.transform(F.concat("base", "added"), lambda s: F.struct(s["start"].alias("start"), F.array_position(rank, s["kind"]).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
+    return found.select("doc_id", *counts, F.sha2(joined(F.col("base")).cast("binary"), 256).alias("base_sha256"), joined(F.array_sort(every)).alias("spans"))
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without 400-byte passages that occur more than once."""
+    length = 400
+    docs = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    joined = docs.join(repeated_passages.repeated_spans(docs, length), "doc_id", "left")
+    return joined.mapInArrow(repeated_passages.removal(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate vectors of one label, and the one vector kept of each group."""
+    found = embedding_dedup.near_duplicates(_table(spark, tables_dir, "embeddings"))
+    return found.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
