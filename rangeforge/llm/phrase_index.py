@@ -49,8 +49,10 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
         "postings",
     )
     found = stored(_candidates(postings, passages, window, slack), "candidates")
-    joined = texts.join(found, "doc_id", "left").select("doc_id", index_words(F.col("text")).alias("words"), "candidates")
-    return joined.select("doc_id", F.size("words").cast("long").alias("n_words"), *_verified(window, slack))
+    # Generating the words as a row splits each text once; a plain column would be split again at every use.
+    words = F.explode(F.array(index_words(F.col("text")))).alias("words")
+    joined = texts.join(found, "doc_id", "left").select("doc_id", "candidates", words)
+    return stored(joined.select("doc_id", F.size("words").cast("long").alias("n_words"), *_verified(window, slack)), "passages")
 
 
 def _candidates(postings: DataFrame, passages: DataFrame, window: int, slack: int) -> DataFrame:
