@@ -23,6 +23,7 @@ from rangeforge.operators import forest as FO
 from rangeforge.operators import losses as LO
 from rangeforge.operators import network as N
 from rangeforge.operators.encode import encode_record_types as _encode_types
+from rangeforge.operators.encode import one_hot_all as one_hot_encode
 from rangeforge.operators.rollup import rollup_log_records
 from rangeforge.plans import leaderboard as LB
 from rangeforge.plans import panel as PN
@@ -403,7 +404,7 @@ def _model_table(spark: SparkSession, d: str, task_id: str, seed: int, job: str)
     return table, P.task_inputs(table.columns, preset), root
 
 
-def forest_forecast(spark: SparkSession, d: str, task_id: str = TASK, seed: int = SEED, num_trees: int = 300, max_depth: int = 8) -> DataFrame:
+def forest_forecast(spark: SparkSession, d: str, task_id: str = TASK, seed: int = SEED, num_trees: int = 300, max_depth: int = 12) -> DataFrame:
     table, inputs, _ = _model_table(spark, d, task_id, seed, "forest_forecast")
     return FO.forest_forecast(table, inputs, seed, num_trees, max_depth)
 
@@ -491,20 +492,65 @@ def resume_leaderboard(spark: SparkSession, d: str, task_id: str = TASK, stop_af
     folder named for the inputs, and a restart computes only the missing ones."""
 
     inputs = [TB.table_path(d, n) for n in ("model_predictions", "person_days", "model_catalog")]
-    return resumable_leaderboard(spark, _store(spark, d, task_id), _catalog(spark, d), inputs, task_id, stop_after=stop_after, run_dir=run_dir)
+    return resumable_leaderboard(spark, lambda: _store(spark, d, task_id), _catalog(spark, d), inputs, task_id, stop_after=stop_after, run_dir=run_dir)
 
 
-# ---------------------------------------------------------------- further reports
+PANEL_REPORT = (
+    "sub_ID d0_date sub_colls_same_sex_prtn sup_ID d0_rec_comptype d0_eff_rec_val rcomp_Presence d0_day_of_month_num d0_month_of_year_num "
+    "dm1_eff_rec_val dm4_eff_rec_val dm1_presence_yn dm3_ideas_rec_num prev_7_d_eff_rec_mean prev_7_d_eff_rec_sd prev_7_d_absences_num "
+    "prev_30_d_eff_rec_mean prev_30_d_eff_rec_sd prev_30_d_ideas_rec_num career_eff_rec_mean career_eff_rec_sd career_absences_per_cal_d "
+    "career_feats_rec_per_cal_d career_teamworks_rec_per_d_pres dp1_presence_yn dp1_eff_rec_val nxt_7_d_teamworks_rec_num nxt_7_d_eff_rec_mean "
+    "nxt_30_d_resignation_yn nxt_30_d_teamworks_rec_num nxt_30_d_eff_rec_mean nxt_30_d_eff_rec_sd"
+).split()
+
+
+def build_panel(spark: SparkSession, d: str) -> DataFrame:
+    """Build the full panel from the log, store it, and return a selection of its columns."""
+    path = fresh_work_path(spark, "panel")
+    PN.build_panel(_rollup(spark, d), rolled=True).write.parquet(path)
+    return spark.read.parquet(path).select(*PANEL_REPORT)
+
+
+def export_panel_csv(spark: SparkSession, d: str) -> DataFrame:
+    """Write the whole stored panel as a folder of CSV files and read it back."""
+    panel = _raw_panel(spark, d)
+    path = sinks.export_csv_folder(panel, fresh_work_path(spark, "panel-csv"))
+    left_out = ("prev_7_d_eff_rec_sd", "nxt_7_d_eff_rec_mean")
+    columns = [c for c in PANEL_REPORT if c not in left_out]
+    at = columns.index("d0_day_of_month_num")
+    return sinks.read_csv_folder(spark, path, panel.schema).select(*columns[:at], "sub_sex_M", "sup_role_Supervisor", *columns[at:])
+
+
+def one_hot_all(spark: SparkSession, d: str, column: str = "sub_shift") -> DataFrame:
+    """Flags of every value of a text column of the log, one row per record and flag."""
+    flagged = one_hot_encode(_log(spark, d).select("seq", column), column)
+    flags = [c for c in flagged.columns if c not in ("seq", column)]
+    rows = [F.struct(F.lit(c).alias("flag"), F.col(f"`{c}`").alias("value")) for c in flags]
+    return flagged.select("seq", column, F.inline(F.array(*rows))) if rows else flagged.select("seq", column, F.lit("").alias("flag"), F.lit(0).alias("value")).limit(0)
 
-MAX_TASKS = 1000
 
+def prepare_model_table_task_policy(spark: SparkSession, d: str, task_id: str = TASK, seed: int = SEED) -> DataFrame:
+    """The model table with every row that has the task's own features and target."""
+    preset = _preset(spark, d, task_id)
+    kept = PR.kept_rows(_raw_panel(spark, d), "task", preset)
+    return P.select_task(P.assign_split(kept, P.split_by_entity(kept, seed)), preset, extra=("split",))
+
+
+def network_bound_sweep_task(spark: SparkSession, d: str, seed: int = SEED) -> DataFrame:
+    """Metrics of the trained networks of both teamwork presets against teamwork counts."""
+    parts = []
+    for task in ("tmw_7", "tmw_30"):
+        found = _bound_sweep_metrics(_train(spark, d, ("ceiling", "floor"), "network_bound_sweep_task", task, seed))
+        parts.append(found.select(F.lit(task).alias("task_id"), *[c for c in found.columns if c != "task_id"]))
+    return parts[0].unionByName(parts[1])
+
+
+# ---------------------------------------------------------------- further reports
 
 def store_leaderboards_by_task(spark: SparkSession, d: str) -> DataFrame:
     """The 96-model leaderboard of every task that has stored predictions, stacked with
     ``task_id`` in front; ranks restart per task."""
-    tasks = [r["task_id"] for r in _predictions(spark, d).select("task_id").distinct().limit(MAX_TASKS + 1).collect()]
-    if len(tasks) > MAX_TASKS:
-        raise ValueError("too many tasks in the prediction store")
+    tasks = [r["task_id"] for r in _predictions(spark, d).select("task_id").distinct().collect()]
     boards = []
     for task in sorted(tasks):
         b = LB.build_leaderboard(_store(spark, d, task), _catalog(spark, d))

@@ -48,20 +48,20 @@ def bound_diagnostics(bounds: DataFrame, bins: int = 20) -> DataFrame:
     )
 
 
-WIDTH_DECIMALS = 9
+#: Widths of one range that differ by less than this share of the largest are one width.
+WIDTH_NOISE = 1e-9
 
 
 def range_profile(ranges: DataFrame, bins: int = 20) -> DataFrame:
     """Per range and width bucket: mean gaps of actual, ceiling and floor from the point.
 
-    Widths are rounded to ``WIDTH_DECIMALS`` places before binning: a range whose width
-    is the same on every row (such as MAE +/- a constant) would otherwise be spread over
-    bins by floating-point noise alone.
+    A range whose width is the same on every row (such as MAE +/- a constant) is one bin:
+    its widths differ by floating-point noise alone.
     """
-    w = F.round(F.col("predicted_ceiling") - F.col("predicted_floor"), WIDTH_DECIMALS)
+    w = F.col("predicted_ceiling") - F.col("predicted_floor")
     ext = ranges.groupBy("model_id").agg(F.min(w).alias("_lo"), F.max(w).alias("_hi"))
     lo, hi = F.col("_lo"), F.col("_hi")
-    width_bin = F.when(hi == lo, F.lit(1)).otherwise(
+    width_bin = F.when(hi - lo <= WIDTH_NOISE * F.greatest(F.abs(hi), F.abs(lo)), F.lit(1)).otherwise(
         F.least(F.lit(bins), (F.floor(F.lit(float(bins)) * (w - lo) / (hi - lo)) + 1).cast("int"))
     )
     t = F.col("predicted_target")

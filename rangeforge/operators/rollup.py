@@ -4,81 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rangeforge.spec import EFFICACY, ENTITY, DATE, LAST_VALUE_COLUMNS, RECORD_TYPES
 
-# Above this many distinct values a string column is aggregated as text (sort-based)
-# instead of through a dictionary of integer codes.
-MAX_DICTIONARY = 10_000
-# Below this estimated input size the two extra passes that build dictionaries cost
-# more than sorting the input, so strings are aggregated as text.
-DICTIONARY_MIN_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (file sizes for a scan)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def last_non_null(col: str, order_col: str = "seq") -> Column:
     """Value of ``col`` on the row with the highest ``order_col`` among rows where ``col`` is set."""
     return F.max_by(F.col(col), F.when(F.col(col).isNotNull(), F.col(order_col))).alias(col)
 
 
-def small_columns(df: DataFrame, cols, max_levels: int) -> list[str]:
-    """The columns whose distinct count (HyperLogLog estimate, 5% error) is at most
-    ``2 * max_levels``: only those are worth collecting exactly."""
-    if not cols:
-        return []
-    row = df.agg(*[F.approx_count_distinct(c, 0.05).alias(c) for c in cols]).first()
-    return [c for c in cols if row[c] <= 2 * max_levels]
-
-
-def string_dictionaries(records: DataFrame, cols, max_levels: int = MAX_DICTIONARY) -> dict[str, list[str]]:
-    """Sorted distinct values of each string column with at most ``max_levels`` of them.
-
-    A HyperLogLog pass screens out wide columns first, so the exact sets (one
-    aggregate with map-side combine) stay small; wide columns are left out and
-    aggregated as text.
-    """
-    cols = small_columns(records, list(cols), max_levels)
-    if not cols:
-        return {}
-    row = records.agg(*[F.slice(F.array_sort(F.collect_set(c)), 1, max_levels + 1).alias(c) for c in cols]).first()
-    return {c: list(row[c] or []) for c in cols if len(row[c] or []) <= max_levels}
-
-
-def encode_strings(df: DataFrame, dictionaries: dict[str, list[str]]) -> DataFrame:
-    """Replace each dictionary column by its integer code (null stays null)."""
-    out = []
-    for name in df.columns:
-        levels = dictionaries.get(name)
-        if levels is None:
-            out.append(F.col(name))
-        elif not levels:
-            out.append(F.lit(None).cast("int").alias(name))
-        else:
-            lookup = F.create_map(*[x for i, v in enumerate(levels) for x in (F.lit(v), F.lit(i))])
-            out.append(F.element_at(lookup, F.col(name)).cast("int").alias(name))
-    return df.select(*out)
-
-
-def decode_strings(df: DataFrame, dictionaries: dict[str, list[str]]) -> DataFrame:
-    """Turn integer codes back into the dictionary's strings."""
-    out = []
-    for name in df.columns:
-        levels = dictionaries.get(name)
-        if levels is None:
-            out.append(F.col(name))
-        elif not levels:
-            out.append(F.lit(None).cast("string").alias(name))
-        else:
-            arr = F.array(*[F.lit(v) for v in levels])
-            out.append(F.when(F.col(name).isNotNull(), F.element_at(arr, F.col(name) + 1)).alias(name))
-    return df.select(*out)
-
-
 def daily_rollup(
     records: DataFrame,
     entity: str = ENTITY,
@@ -88,7 +21,6 @@ def daily_rollup(
     measure: str = EFFICACY,
     type_col: str = "d0_rec_comptype",
     types=RECORD_TYPES,
-    dictionaries: dict[str, list[str]] | None = None,
 ) -> DataFrame:
     """Roll records up to one row per ``(entity, date)``.
 
@@ -96,45 +28,18 @@ def daily_rollup(
     mean of the day's non-null values; each record type gets its exact-match
     count. Records lacking the entity or the date are left out.
 
-    Expects usable records, one row per record (see ``ingest_event_log``), or the
-    same with string columns already encoded by ``dictionaries``. A single
-    ``groupBy`` with map-side partial aggregation: a hot worker-day collapses on
-    the map side before the shuffle. String attributes are aggregated as integer
-    codes so the aggregate is hash-based (text buffers would force a sort of
-    every input row); they are decoded on the one-row-per-day output.
+    Expects usable records, one row per record (see ``ingest_event_log``). A single
+    ``groupBy`` with map-side partial aggregation: a hot worker-day collapses on the
+    map side before the shuffle.
     """
     rows = records.where(F.col(entity).isNotNull() & F.col(date).isNotNull())
-    if dictionaries is None:
-        strings = [f.name for f in rows.schema.fields if f.name in last_value_columns and isinstance(f.dataType, T.StringType)]
-        dictionaries = string_dictionaries(rows, strings)
-        rows = encode_strings(rows, dictionaries)
-    type_codes = dictionaries.get(type_col)
     aggs = [last_non_null(c, order_col) for c in last_value_columns]
     aggs.append(F.avg(F.col(measure)).alias(measure))
-    for t in types:
-        if type_codes is None:
-            cond = F.col(type_col) == F.lit(t)
-        elif t in type_codes:
-            cond = F.col(type_col) == F.lit(type_codes.index(t))
-        else:
-            cond = F.lit(False)
-        aggs.append(F.count_if(cond).alias(f"rcomp_{t}"))
-    return decode_strings(rows.groupBy(entity, date).agg(*aggs), dictionaries)
+    aggs += [F.count_if(F.col(type_col) == F.lit(t)).alias(f"rcomp_{t}") for t in types]
+    return rows.groupBy(entity, date).agg(*aggs)
 
 
-def rollup_log_records(typed: DataFrame, key: str = "seq", last_value_columns=LAST_VALUE_COLUMNS, encode: bool | None = None) -> DataFrame:
-    """Usable typed records -> daily rollup, with copies collapsed on ``key``.
-
-    With ``encode`` (default: when the input is estimated above
-    ``DICTIONARY_MIN_BYTES``) strings are encoded before the copy collapse, so both
-    aggregates are hash-based with map-side combine; otherwise they stay text and the
-    aggregates sort, which is cheaper than two extra passes on small inputs.
-    """
-    needed = [key, ENTITY, DATE, *last_value_columns, EFFICACY]
-    rows = typed.select(*needed).where(F.col(ENTITY).isNotNull() & F.col(DATE).isNotNull())
-    if encode is None:
-        encode = estimated_bytes(rows) >= DICTIONARY_MIN_BYTES
-    strings = [f.name for f in rows.schema.fields if f.name in last_value_columns and isinstance(f.dataType, T.StringType)]
-    dictionaries = string_dictionaries(rows, strings) if encode else {}
-    encoded = encode_strings(rows, dictionaries).dropDuplicates([key])
-    return daily_rollup(encoded, order_col=key, last_value_columns=last_value_columns, dictionaries=dictionaries)
+def rollup_log_records(typed: DataFrame, key: str = "seq", last_value_columns=LAST_VALUE_COLUMNS) -> DataFrame:
+    """Usable typed records -> daily rollup, with copies collapsed on ``key``."""
+    rows = typed.select(key, ENTITY, DATE, *last_value_columns, EFFICACY).where(F.col(ENTITY).isNotNull() & F.col(DATE).isNotNull())
+    return daily_rollup(rows.dropDuplicates([key]), order_col=key, last_value_columns=last_value_columns)

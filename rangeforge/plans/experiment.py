@@ -29,8 +29,8 @@ from rangeforge.spec import KEYS, TaskPreset
 class ExperimentConfig:
     seed: int = spec.DEFAULT_SEED
     num_trees: int = 300
-    max_depth: int = 8
-    max_bins: int = 32
+    max_depth: int = 12
+    max_bins: int = 64
     train: N.TrainConfig = field(default_factory=N.TrainConfig)
     partitions: int | None = None
     best_k: int = 5

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,11 @@ from rangeforge.operators import bounds as B
 from rangeforge.operators import metrics as M
 from rangeforge.operators import ranges as R
 from rangeforge.plans import leaderboard as LB
-from rangeforge.session import cut_lineage, path_exists, work_path
+from rangeforge.session import cut_lineage, lasting_path, path_exists
 
 MODELS_PER_BATCH = 16
+#: Part of a run folder's name; raise it when the metrics of a model change.
+METHOD_VERSION = 2
 
 
 class Interrupted(RuntimeError):
@@ -76,7 +79,7 @@ def _finished(spark: SparkSession, metrics_path: str) -> set[str]:
 
 def resumable_leaderboard(
     spark: SparkSession,
-    bs: LB.BoundSet,
+    make_bounds: Callable[[], LB.BoundSet],
     catalog: DataFrame,
     inputs: list[str],
     task_id: str,
@@ -85,17 +88,22 @@ def resumable_leaderboard(
     batch: int = MODELS_PER_BATCH,
     run_dir: str | None = None,
 ) -> DataFrame:
-    """Same rows as ``build_leaderboard(bs, catalog)``, computed in committed batches.
+    """Same rows as ``build_leaderboard(make_bounds(), catalog)``, computed in committed batches.
+
+    The run folder lies in the configured ``spark.checkpoint.dir``, so a new session with
+    the same setting goes on where the last one stopped; a finished run is read back
+    without making any bounds.
 
     ``stop_after`` stops the run with ``Interrupted`` after that many batches, to
     exercise a restart. ``run_dir`` overrides the run folder derived from the inputs.
     """
-    run = run_dir or work_path(spark, "resume_leaderboard", f"{task_id}-{input_fingerprint(spark, inputs)}")
+    run = run_dir or lasting_path(spark, "resume_leaderboard", f"v{METHOD_VERSION}-{task_id}-{k}-{input_fingerprint(spark, inputs)}")
     board_root, metrics_path = f"{run}/leaderboard", f"{run}/metrics"
     done_board = _committed_attempt(spark, board_root)
     if done_board:
         return spark.read.parquet(done_board)
 
+    bs = make_bounds()
     batches_done = 0
 
     def append(metric_rows: DataFrame) -> None:

@@ -85,6 +85,16 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "rangeforge", *parts])
 
 
+def lasting_path(spark: SparkSession, *parts: str) -> str:
+    """A path that later sessions with the same ``spark.checkpoint.dir`` find again.
+
+    Spark gives every session its own folder below that setting, so the setting itself
+    is the root. Without it the path lasts as long as the session's work folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return "/".join([root.rstrip("/"), "rangeforge", *parts])
+
+
 def fresh_work_path(spark: SparkSession, job: str) -> str:
     """A new, unused path for one run of ``job``."""
     return work_path(spark, job, uuid.uuid4().hex)

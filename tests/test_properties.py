@@ -144,21 +144,3 @@ def test_leaderboards_by_task_stack_the_single_task_boards(spark, sf_small):
         b = sorted(direct.collect(), key=lambda r: r["model_id"])
         assert [r["model_id"] for r in a] == [r["model_id"] for r in b]
         assert [r["rank"] for r in a] == [r["rank"] for r in b]
-
-
-def test_rollup_is_the_same_with_and_without_string_dictionaries(spark, sf_small):
-    from rangeforge.operators.rollup import rollup_log_records
-    from rangeforge.sources import event_log as EL
-    from tests.frames import rows_of
-
-    typed = EL.typed_records(EL.read_behavior_log(spark, f"{sf_small}/behavior_records.parquet"))
-    good = typed.where(F.col("quarantine_reason").isNull())
-    encoded = rollup_log_records(good, encode=True)
-    text = rollup_log_records(good, encode=False)
-    assert "SortAggregate" not in encoded._jdf.queryExecution().executedPlan().toString()
-    a = sorted(rows_of(encoded.collect()), key=lambda r: (r[0], r[1]))
-    b = sorted(rows_of(text.collect()), key=lambda r: (r[0], r[1]))
-    assert len(a) == len(b)
-    for x, y in zip(a, b):
-        for u, v in zip(x, y):
-            assert (math.isclose(u, v, rel_tol=1e-12) if isinstance(u, float) and isinstance(v, float) else u == v), (x, y)
