@@ -98,8 +98,19 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    """Take the most frequent words to the driver and only totals of all others."""
-    held = counts.orderBy(F.desc("n"), "word").limit(WORDS_HELD).collect()
+    """Take the most frequent words to the driver and only totals of all others.
+
+    Words are told apart by the size class of their count, so that only words that are
+    held leave the executors: at most ``WORDS_HELD`` of them, in whole size classes.
+    """
+    size_class = F.floor(F.log2("n") * 64)
+    least, held_words = 1 << 40, 0
+    for r in sorted(counts.groupBy(size_class.alias("size")).count().collect(), reverse=True):
+        held_words += r["count"]
+        if held_words > WORDS_HELD:
+            break
+        least = r["size"]
+    held = sorted(counts.where(size_class >= least).collect(), key=lambda r: (-r["n"], bytes(r["word"])))
     words = [bytes(r["word"]) for r in held]
     if END in words[OWN_CLASS:]:
         at = words.index(END)
