@@ -48,6 +48,7 @@ def near_duplicate_groups(prints: DataFrame, max_bits: int = 4, bands: int | Non
     component and link with nothing.
     """
     bands = bands or max_bits + same_bands
+    prints = stored(prints, "document-fingerprints")
     nodes = stored(prints.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprints")
     components = connected_components(_links(nodes, max_bits, bands, bands - max_bits))
     labelled = nodes.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
