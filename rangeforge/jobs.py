@@ -47,10 +47,6 @@ def _log(spark: SparkSession, d: str) -> DataFrame:
     return EL.read_event_log(spark, TB.table_path(d, "behavior_records"))
 
 
-def _records(spark: SparkSession, d: str) -> DataFrame:
-    return EL.clean_records(_log(spark, d))
-
-
 def _rollup(spark: SparkSession, d: str) -> DataFrame:
     """The daily rollup of the usable records of the stored log."""
     typed = EL.typed_records(_log(spark, d))
@@ -85,6 +81,11 @@ def _store(spark: SparkSession, d: str, task_id: str = TASK) -> LB.BoundSet:
     return LB.store_bound_set(_predictions(spark, d), _raw_panel(spark, d), task_id)
 
 
+def _store_points(spark: SparkSession, d: str, task_id: str = TASK) -> DataFrame:
+    """The stored point forecast alone, for bounds that are derived from it."""
+    return cut_lineage(B.point_rows_from_store(_predictions(spark, d), _raw_panel(spark, d), task_id))
+
+
 # ---------------------------------------------------------------- log and panel
 
 
@@ -150,13 +151,15 @@ def forward_window_30(spark: SparkSession, d: str) -> DataFrame:
 
 
 def build_task_panel(spark: SparkSession, d: str, task_id: str = TASK) -> DataFrame:
-    return P.select_task(PN.build_panel(_rollup(spark, d), rolled=True), _preset(spark, d, task_id))
+    preset = _preset(spark, d, task_id)
+    return P.select_task(PN.build_panel(_rollup(spark, d), rolled=True, attributes=PN.task_attributes(preset)), preset)
 
 
 def career_band_check(spark: SparkSession, d: str, seed: int = SEED) -> DataFrame:
     """Career mean +/- one career SD as a range for each unseen worker's next-30-day mean efficacy."""
     panel = PN.build_panel(_rollup(spark, d), rolled=True, with_dummies=False)
-    rows = PR.split_rows(panel, seed, materialize=True).where(F.col("split") == "validation")
+    columns = [*KEYS, "career_eff_rec_mean", "career_eff_rec_sd", "nxt_30_d_eff_rec_mean"]
+    rows = PR.split_rows(panel, seed, materialize=True, columns=columns).where(F.col("split") == "validation")
     points = B.point_rows_from_table(rows, "career_eff_rec_mean", label_col="nxt_30_d_eff_rec_mean")
     return band_summary(points, "jnt_rng_SD_1.0")
 
@@ -255,19 +258,19 @@ def _bound_rows(bounds: DataFrame) -> DataFrame:
 
 
 def mae_ceiling(spark: SparkSession, d: str, task_id: str = TASK) -> DataFrame:
-    return _bound_rows(B.mae_ceiling(_store(spark, d, task_id).points))
+    return _bound_rows(B.mae_ceiling(_store_points(spark, d, task_id)))
 
 
 def mae_floor(spark: SparkSession, d: str, task_id: str = TASK) -> DataFrame:
-    return _bound_rows(B.mae_floor(_store(spark, d, task_id).points))
+    return _bound_rows(B.mae_floor(_store_points(spark, d, task_id)))
 
 
 def sd_ceiling(spark: SparkSession, d: str, task_id: str = TASK) -> DataFrame:
-    return _bound_rows(B.sd_ceiling(_store(spark, d, task_id).points))
+    return _bound_rows(B.sd_ceiling(_store_points(spark, d, task_id)))
 
 
 def sd_floor(spark: SparkSession, d: str, task_id: str = TASK) -> DataFrame:
-    return _bound_rows(B.sd_floor(_store(spark, d, task_id).points))
+    return _bound_rows(B.sd_floor(_store_points(spark, d, task_id)))
 
 
 def point_metrics(spark: SparkSession, d: str) -> DataFrame:
@@ -306,7 +309,7 @@ def best_bounds(spark: SparkSession, d: str, task_id: str = TASK, as_coded: bool
 
 
 def pair_bounds(spark: SparkSession, d: str, task_id: str = TASK) -> DataFrame:
-    return R.pair_bounds(_store(spark, d, task_id).points)
+    return R.pair_bounds(_store_points(spark, d, task_id))
 
 
 def cross_best_bounds(spark: SparkSession, d: str, task_id: str = TASK) -> DataFrame:
@@ -363,7 +366,7 @@ def deviation_extents(spark: SparkSession, d: str, task_id: str = TASK) -> DataF
 
 
 def coverage_by_multiplier(spark: SparkSession, d: str, task_id: str = TASK) -> DataFrame:
-    rng = R.pair_bounds(_store(spark, d, task_id).points).where(F.col("model_id").startswith("jnt_rng_SD_"))
+    rng = R.pair_bounds(_store_points(spark, d, task_id)).where(F.col("model_id").startswith("jnt_rng_SD_"))
     return D.coverage_by_multiplier(rng)
 
 
@@ -565,7 +568,7 @@ def worker_coverage(spark: SparkSession, d: str, task_id: str = TASK) -> DataFra
     """Per worker of the stored validation rows: how often the MAE range and the one-SD
     range around the point forecast contain the actual, and the one-SD range's mean
     width. Low coverage marks workers whose futures the ranges bracket poorly."""
-    ranges = R.pair_bounds(_store(spark, d, task_id).points).where(F.col("model_id").isin("jnt_rng_MAE", "jnt_rng_SD_1.0"))
+    ranges = R.pair_bounds(_store_points(spark, d, task_id)).where(F.col("model_id").isin("jnt_rng_MAE", "jnt_rng_SD_1.0"))
     y, c, f = F.col("actual_target"), F.col("predicted_ceiling"), F.col("predicted_floor")
     inside = (f <= y) & (y <= c)
     sd = F.col("model_id") == "jnt_rng_SD_1.0"

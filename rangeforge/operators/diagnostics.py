@@ -19,7 +19,8 @@ from rangeforge.spec import CEILING, KEYS
 
 def point_diagnostics(points: DataFrame, tol: float = 0.1, bins: int = 20) -> DataFrame:
     """Predicted against actual in ``bins`` bins on a shared axis, zoned 'above', 'within'
-    or 'below' a band of ``tol`` around the actual."""
+    or 'below' a band of ``tol`` around the actual. A row without a forecast counts in the
+    last predicted bin, 'within'."""
     top = F.lit(points.agg(F.max(F.greatest("t", "y"))).first()[0]).cast("double")
     t, y = F.col("t"), F.col("y")
     zone = F.when(t > y + tol, F.lit("above")).when(t < y - tol, F.lit("below")).otherwise(F.lit("within"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rangeforge import spec
+from rangeforge.session import cut_lineage
 from rangeforge.spec import DATE, ENTITY, KEYS, TaskPreset
 
 SPLITS = ("train", "validation", "test")
@@ -85,9 +86,10 @@ def split_by_entity(
 
     The global rank is built without a single-partition window: entities are
     ranked inside 4096 hash-prefix buckets, and each bucket's offset comes from
-    the cumulative counts of a 4096-row table.
+    the cumulative counts of a 4096-row table. The entity counts (one row per entity)
+    are stored first, so ``rows`` is read once.
     """
-    per_entity = (
+    per_entity = cut_lineage(
         rows.groupBy(entity)
         .agg(F.count(F.lit(1)).alias("rows"))
         .withColumn("_h", F.md5(F.concat(F.lit(f"{seed}:"), F.col(entity).cast("string"))))
@@ -160,9 +162,13 @@ def standardize(rows: DataFrame, cols, split_col: str = "split", fit_split: str
 
 
 def split_summary(rows: DataFrame, entity: str = ENTITY, split_col: str = "split") -> DataFrame:
-    """Workers and rows per split and overall; a split without rows still appears with zeros."""
-    per = rows.groupBy(split_col).agg(F.count_distinct(entity).alias("workers"), F.count(F.lit(1)).alias("rows"))
-    total = rows.agg(F.count_distinct(entity).alias("workers"), F.count(F.lit(1)).alias("rows")).select(
+    """Workers and rows per split and overall; a split without rows still appears with zeros.
+
+    Every worker is in one split only, so the overall counts are the sums of the splits.
+    """
+    per_entity = rows.groupBy(split_col, entity).agg(F.count(F.lit(1)).alias("n"))
+    per = cut_lineage(per_entity.groupBy(split_col).agg(F.count(F.lit(1)).alias("workers"), F.sum("n").alias("rows")))
+    total = per.agg(F.coalesce(F.sum("workers"), F.lit(0)).alias("workers"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")).select(
         F.lit("all").alias(split_col), "workers", "rows"
     )
     spark = rows.sparkSession
@@ -203,8 +209,6 @@ def with_position(ordered: DataFrame, name: str = "position") -> DataFrame:
     per partition) and adds the offset to a row's index inside its partition.
     The ordered rows are checkpointed first, so both passes read the same rows.
     """
-    from rangeforge.session import cut_lineage
-
     spark = ordered.sparkSession
     # Materialised once so that both passes see the same partitions and row order.
     indexed = cut_lineage(ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id()))
