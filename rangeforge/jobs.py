@@ -99,8 +99,12 @@ def encode_record_types(spark: SparkSession, d: str) -> DataFrame:
 
 
 def ingest_event_log(spark: SparkSession, d: str) -> DataFrame:
-    """Validate the log, write the typed record table and its quarantine, return the table."""
-    good, bad = EL.ingest_event_log(_log(spark, d))
+    return record_table(spark, _log(spark, d))
+
+
+def record_table(spark: SparkSession, log: DataFrame) -> DataFrame:
+    """Validate a log, write the typed record table and its quarantine, return the table."""
+    good, bad = EL.ingest_event_log(log)
     root = fresh_work_path(spark, "ingest_event_log")
     EL.write_record_tables(good, bad, f"{root}/records", f"{root}/quarantine")
     return EL.read_record_table(spark, f"{root}/records")
@@ -445,6 +449,54 @@ def network_bound_sweep(spark: SparkSession, d: str, task_id: str = TASK, seed:
     return _bound_sweep_metrics(_train(spark, d, ("ceiling", "floor"), "network_bound_sweep", task_id, seed))
 
 
+def sex_effect_audit(spark: SparkSession, d: str, task_id: str = TASK, seed: int = SEED) -> DataFrame:
+    """How far each stored network's bound moves when only the worker's sex changes, and how
+    often the bound fails men and women. Every network scores each validation row as it
+    is, as a man's and as a woman's; rows of unknown sex count in the effects only."""
+    table = PR.prepare_model_table(_raw_panel(spark, d), _preset(spark, d, task_id), seed)
+    valid = table.where(F.col("split") == "validation").withColumn("male", F.col("sub_sex_M"))
+    scored = N.score_networks(valid, _weights(spark, d, task_id), carry=("label", "male"), variants={"as_male": {"sub_sex_M": 1.0}, "as_female": {"sub_sex_M": 0.0}})
+    effect = F.col("as_male") - F.col("as_female")
+    above, below = F.col("label") > F.col("value"), F.col("label") < F.col("value")
+    violated = F.when(F.col("model_id").startswith(spec.CEILING_PREFIX), above).otherwise(below).cast("double")
+    return scored.groupBy("model_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(effect).alias("mean_effect"),
+        F.max(F.abs(effect)).alias("max_abs_effect"),
+        F.avg(F.when(F.col("male") == 1, violated)).alias("violated_male"),
+        F.avg(F.when(F.col("male") == 0, violated)).alias("violated_female"),
+    )
+
+
+def forecast_workers(spark: SparkSession, d: str, task_id: str = TASK) -> DataFrame:
+    """Each worker's likely range from their latest panel day, by the two stored networks
+    whose range had the best quality (ORP) in validation. Without all inputs there is no
+    forecast, and both bounds are null."""
+    bs = _store(spark, d, task_id)
+    best = _best(bs)
+    quality = M.range_metrics(R.cross_best_bounds(bs.points, bs.networks, best))
+    chosen = quality.orderBy(F.col("ORP").desc_nulls_last(), "model_id").first()["model_id"]
+    ranked = best.collect()
+    ceilings = {b["rank"]: b["model_id"] for b in ranked if b["model_type"] == spec.CEILING}
+    floors = {b["rank"]: b["model_id"] for b in ranked if b["model_type"] == spec.FLOOR}
+    ceiling, floor = {R.cross_range_id(i, j): (c, f) for i, f in floors.items() for j, c in ceilings.items()}[chosen]
+    networks = [w for w in _weights(spark, d, task_id) if w["model_id"] in (ceiling, floor)]
+    inputs = sorted({name for w in networks for name in w["input_names"]})
+    panel = _raw_panel(spark, d)
+    latest = panel.groupBy("sub_ID").agg(F.max_by(F.struct("d0_date", *inputs), "d0_date").alias("row")).select("sub_ID", "row.*")
+    rows = P.fill_sentinel(latest)
+    rows = rows.withColumn("complete", P.complete_rows(rows, inputs).cast("double"))
+    scored = N.score_networks(rows, networks, carry=("complete",))
+    value = F.when(F.col("complete") == 1, F.col("value"))
+    return scored.groupBy(*KEYS).agg(
+        F.lit(chosen).alias("model_id"),
+        F.lit(ceiling).alias("ceiling_model"),
+        F.lit(floor).alias("floor_model"),
+        F.max(F.when(F.col("model_id") == ceiling, value)).alias("predicted_ceiling"),
+        F.max(F.when(F.col("model_id") == floor, value)).alias("predicted_floor"),
+    )
+
+
 # ---------------------------------------------------------------- experiments and sinks
 
 

@@ -66,10 +66,10 @@ def require_rows(df: DataFrame, what: str) -> None:
 def network_predictions(valid: DataFrame, weights) -> DataFrame:
     """Scored validation rows of fitted networks in the long bound layout (clipped);
     ``weights`` are rows in the network-weights layout."""
-    scored = N.score_networks(valid, weights)
+    scored = N.score_networks(valid, weights, carry=("label",))
     side = F.when(F.col("model_id").startswith(spec.CEILING_PREFIX), F.lit(spec.CEILING)).otherwise(F.lit(spec.FLOOR))
-    return scored.join(valid.select(*KEYS, F.col("label").alias("actual")), list(KEYS)).select(
-        "model_id", side.alias("model_type"), *KEYS, clip_bound(F.col("value")).alias("predicted"), "actual"
+    return scored.select(
+        "model_id", side.alias("model_type"), *KEYS, clip_bound(F.col("value")).alias("predicted"), F.col("label").alias("actual")
     )
 
 

@@ -8,6 +8,8 @@ a time part, misspelt types, NaN efficacy).
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,36 +90,71 @@ def read_behavior_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_event_log(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """Read a behaviour log in the raw-log schema: CSV with a header (``fmt="csv"`` or a
-    ``.csv`` path) or Parquet."""
-    fmt = fmt or ("csv" if path.lower().endswith(".csv") else "parquet")
+    """Read a behaviour log in the raw-log schema: CSV with headers (``fmt="csv"``, a ``.csv``
+    path or a folder of ``.csv`` files) or Parquet."""
+    fmt = fmt or ("csv" if _is_csv(spark, path) else "parquet")
     return read_event_log_csv(spark, path) if fmt == "csv" else read_behavior_log(spark, path)
 
 
-def read_event_log_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV behaviour log with a header line.
+def _is_csv(spark: SparkSession, path: str) -> bool:
+    if path.lower().endswith((".csv", ".parquet")):
+        return path.lower().endswith(".csv")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return any(f.getPath().getName().lower().endswith(".csv") for f in files)
 
-    Columns are bound by name from the header and cast afterwards; a declared
-    CSV schema would bind by position, so none is passed. A log without ``seq``
-    gets one from the file and position of each line, so "last in the day"
-    stays defined. Quoted fields may span lines (free-text notes).
-    """
-    raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
-    cols = []
-    for field in RAW_LOG_SCHEMA.fields:
-        if field.name in raw.columns:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        elif field.name == "seq":
-            cols.append(_derived_seq().alias("seq"))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
 
+#: Stands for a blank CSV field, so that quoted empty text stays text.
+_BLANK = "\x00blank"
 
-def _derived_seq() -> Column:
-    # File order within a file: monotonically_increasing_id grows with the
-    # position inside a partition, and partitions follow file offsets.
-    return F.monotonically_increasing_id()
+
+def read_event_log_csv(spark: SparkSession, path: str, notes_span_lines: bool = True) -> DataFrame:
+    """Read a CSV behaviour log, one file or a folder of files with a header line each.
+
+    Columns are found by name in each file's own header, so files may order them
+    differently. A blank field is null and a quoted empty one is empty text; a value that
+    does not fit its column is null. Quoted notes may span lines, which keeps each file in
+    one task; without such notes, ``notes_span_lines=False`` lets Spark split large files.
+
+    A log without ``seq`` is numbered by file name, then by position in the file, so
+    "last in the day" stays defined; its files are never split.
+    """
+    headers = _first_lines(spark, path)
+    by_name = sorted(headers, key=lambda file: (file.rsplit("/", 1)[-1], file))
+    order = {file: i for i, file in enumerate(by_name)}
+    parts = [_read_alike(spark, [f for f in by_name if headers[f] == header], order, notes_span_lines) for header in sorted(set(headers.values()))]
+    if not parts:
+        return spark.createDataFrame([], RAW_LOG_SCHEMA)
+    log = parts[0]
+    for part in parts[1:]:
+        log = log.unionByName(part)
+    return log
+
+
+def _first_lines(spark: SparkSession, path: str) -> dict[str, str]:
+    """The header line of every file (one row per file reaches the driver)."""
+    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value", place.alias("place"))
+    return {r["file"]: r["header"] for r in lines.groupBy("file").agg(F.min_by("value", "place").alias("header")).collect()}
+
+
+def _read_alike(spark: SparkSession, files: list[str], order: dict[str, int], notes_span_lines: bool) -> DataFrame:
+    """Read files that share one header."""
+    options = {"header": True, "escape": '"', "nullValue": _BLANK, "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    reader = spark.read.options(**options)
+    paths = [unquote(f) for f in files]
+    columns = reader.csv(paths[0]).columns
+    numbered = "seq" in columns
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    raw = reader.schema(schema).option("multiLine", notes_span_lines or not numbered).csv(paths)
+    if not numbered:
+        # The lower 33 bits count the rows of a partition, and a whole file is in one.
+        position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+        raw = raw.select("*", F.col("_metadata.file_path").alias("_file"), position.alias("_position"))
+        numbers = spark.createDataFrame([(f, order[f]) for f in files], "_file string, _number long")
+        raw = raw.join(F.broadcast(numbers), "_file").withColumn("seq", F.shiftleft("_number", 33) + F.col("_position"))
+    present = set(raw.columns)
+    return raw.select(*[(F.col(f.name) if f.name in present else F.lit(None)).try_cast(f.dataType).alias(f.name) for f in RAW_LOG_SCHEMA.fields])
 
 
 def parse_log_date(event_date: Column) -> Column:
@@ -238,9 +275,14 @@ def clean_records(log: DataFrame) -> DataFrame:
 
 
 def write_record_tables(good: DataFrame, bad: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Write the record table (partitioned by month of the record date) and its quarantine."""
+    """Write the record table (partitioned by month of the record date) and its quarantine.
+
+    Rows are dealt by month first, and adaptive execution splits large months, so a month
+    has few files of a good size.
+    """
     (
         good.withColumn("d0_month", F.date_format("d0_date", "yyyy-MM"))
+        .hint("rebalance", F.col("d0_month"))
         .write.mode("errorifexists")
         .partitionBy("d0_month")
         .parquet(table_path)

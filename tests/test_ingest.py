@@ -75,15 +75,14 @@ def test_csv_log_reads_back_like_the_parquet_log(spark, sf_tiny):
     (
         log.write.option("header", True)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     back = EL.read_event_log_csv(spark, path)
     assert back.schema == log.schema
-    # CSV cannot tell an empty note from a missing one; notes are not used by any job
-    cols = [c for c in log.columns if c != "record_note"]
-    assert sorted(rows_of(back.select(cols).collect()), key=repr) == sorted(rows_of(log.select(cols).collect()), key=repr)
+    assert sorted(rows_of(back.collect()), key=repr) == sorted(rows_of(log.collect()), key=repr)
 
 
 def test_csv_log_without_seq_gets_file_order(spark, tmp_path):
@@ -103,3 +102,23 @@ def test_read_event_log_picks_the_format_from_the_path(spark, sf_tiny, tmp_path)
         fh.write("seq,sub_ID,event_date,record_comptype\n5,1,2021-01-02,Idea\n")  # made-up upload line
     row = EL.read_event_log(spark, path).first()
     assert row["seq"] == 5 and row["record_comptype"] == "Idea" and row["sub_sex"] is None
+
+
+def test_csv_folder_binds_columns_by_name_and_numbers_files_by_name(spark, tmp_path):
+    # Made-up upload: the later-named file is larger and orders its columns differently.
+    first = 'sub_ID,event_date,record_comptype,sub_team,record_note\n1,2021-01-01,Idea,Team 1,"two\nlines, ""quoted"""\n'
+    later = "record_comptype,sub_team,sub_ID,record_note,event_date\n" + 'Slip,Team 2,1,"",2021-01-01\n' * 500 + "Feat,Team 3,1,,2021-01-01\n"
+    (tmp_path / "day 1.csv").write_text(first)
+    (tmp_path / "day 2.csv").write_text(later)
+    rows = EL.read_event_log(spark, str(tmp_path)).orderBy("seq").collect()
+    assert len(rows) == len({r["seq"] for r in rows}) == 502
+    assert [rows[i]["sub_team"] for i in (0, 1, -1)] == ["Team 1", "Team 2", "Team 3"]
+    assert [rows[i]["record_note"] for i in (0, 1, -1)] == ['two\nlines, "quoted"', "", None]
+
+
+def test_csv_values_that_do_not_fit_are_null(spark, tmp_path):
+    path = tmp_path / "log.csv"
+    path.write_text('seq,sub_ID,event_date,recorded_efficacy\n1,abc,2021-01-01,NaN\n2,"",2021-01-01,high\n')  # made-up faults
+    a, b = EL.read_event_log(spark, str(path)).orderBy("seq").collect()
+    assert a["sub_ID"] is None and b["sub_ID"] is None
+    assert a["recorded_efficacy"] != a["recorded_efficacy"] and b["recorded_efficacy"] is None
