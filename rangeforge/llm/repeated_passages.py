@@ -153,24 +153,27 @@ def _cut(length: int):
 
 
 def _sorted_buckets(length: int):
+    """Small buckets are sorted together. A segment that several of them hold is taken once,
+    as its passages would otherwise count as repeated."""
+
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digests: list[bytes] = []
-        bodies: list[bytes] = []
-        buckets: list[int] = []
+        bodies: dict[bytes, bytes] = {}
+        last = None
         size = 0
         for batch in batches:
             for bucket, digest, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                if size >= BYTES_AT_ONCE and bucket != buckets[-1]:
-                    yield shared(digests, bodies)
-                    digests, bodies, buckets, size = [], [], [], 0
-                digests.append(digest)
-                bodies.append(body)
-                buckets.append(bucket)
-                size += len(body)
-        yield shared(digests, bodies)
-
-    def shared(digests: list[bytes], bodies: list[bytes]) -> pa.RecordBatch:
-        body, start, count = repeated_starts(bodies, length)
+                if size >= BYTES_AT_ONCE and bucket != last:
+                    yield shared(bodies)
+                    bodies, size = {}, 0
+                last = bucket
+                if digest not in bodies:
+                    bodies[digest] = body
+                    size += len(body)
+        yield shared(bodies)
+
+    def shared(bodies: dict[bytes, bytes]) -> pa.RecordBatch:
+        digests = list(bodies)
+        body, start, count = repeated_starts(list(bodies.values()), length)
         return pa.record_batch([pa.array([digests[i] for i in body.tolist()], pa.binary()), pa.array(start, pa.int32()), pa.array(count, pa.int32())], names=["digest", "start", "count"])
 
     return found

@@ -169,6 +169,27 @@ def test_repeated_passages_match_a_scan(docs, texts):
         assert kept == np.frombuffer(data, np.uint8)[~covered].tobytes()
 
 
+def test_one_phrase_in_many_contexts_is_no_repeated_passage(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BLOCK_SEGMENTS", 4)
+    rng = random.Random(8)
+
+    def letters(n):
+        return "".join(rng.choices("abcdefghij ", k=n))
+
+    # The phrase with the smallest hash is the anchor of the passages around it.
+    phrase = min((letters(128) for _ in range(3000)), key=lambda p: repeated_passages._rolling(p.encode(), 128)[0])
+    rows = [(i, letters(200) + phrase + letters(200)) for i in range(30)]
+    rows += [(30, rows[0][1][50:450] + letters(90))]
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        found = repeated_passages.repeated_spans(spark.createDataFrame(rows, "doc_id long, text string"), 256).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    covered = {r["doc_id"]: (min(s for s, _ in r["runs"]), max(s + n + 255 for s, n in r["runs"])) for r in found}
+    assert covered == {0: (50, 450), 30: (0, 400)}
+
+
 def test_suffix_sorting_finds_every_repeated_string():
     rng = random.Random(1)
     for _ in range(100):
