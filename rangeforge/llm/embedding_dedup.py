@@ -5,7 +5,8 @@ each, so that shards overlap; each shard builds a graph, and a node's neighbours
 all its shards are united. Every node is then searched for in its home shard. Found
 pairs are checked in double precision and never leave the task: only link counts and
 one link per node to its connected set do. Recall is measured against a brute-force
-search for a sample, and the search is repeated with more overlap if it is too low.
+search for a sample. If it is too low, all pairs of a shard are compared instead, and
+then shards overlap more, until recall is reached or every pair has been compared.
 """
 
 from __future__ import annotations
@@ -29,8 +30,11 @@ MOST_CENTRES = 4096
 SAMPLE = 20_000
 #: Nodes of one shard that are searched in one task; larger shards are cut into pairs of blocks.
 BLOCK_NODES = 6000
-#: Vectors whose links are counted by brute force to measure recall.
+#: Vectors whose links are counted by brute force at first, and at most in one pass.
 AUDITED = 200
+AUDITED_AT_ONCE = 2000
+#: Vectors with links that recall is measured on; more are audited until so many are found.
+LINKED = 50
 
 
 def near_duplicates(vectors: DataFrame, reach: float = 0.93, overlap: int = 4, least_recall: float = 0.95) -> DataFrame:
@@ -47,12 +51,14 @@ def near_duplicates(vectors: DataFrame, reach: float = 0.93, overlap: int = 4, l
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull() & F.col("vec_id").isNotNull(), F.lit(False))
     nodes = stored(rows.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vector-nodes")
     centres = fit_centres(nodes)
+    compare_all = False
     while True:
-        found = stored(_search(nodes, centres, min(overlap, len(centres)), reach), "vector-links")
+        found = stored(_search(nodes, centres, min(overlap, len(centres)), reach, compare_all), "vector-links")
         counts = found.where("other IS NULL").groupBy("node").agg(F.sum("links").alias("links"))
-        if overlap >= len(centres) or recall(nodes, counts, reach) >= least_recall:
+        if (compare_all and overlap >= len(centres)) or recall(nodes, counts, reach) >= least_recall:
             break
-        overlap *= 2
+        overlap *= 2 if compare_all else 1
+        compare_all = True
     components = connected_components(found.where("other IS NOT NULL").select("node", "other"))
     labelled = nodes.join(counts, "node", "left").join(components, "node", "left")
     labelled = labelled.select("label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
@@ -91,7 +97,7 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return _unit(column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1))
 
 
-def _search(nodes: DataFrame, centres: np.ndarray, overlap: int, reach: float) -> DataFrame:
+def _search(nodes: DataFrame, centres: np.ndarray, overlap: int, reach: float, compare_all: bool) -> DataFrame:
     placed = nodes.mapInArrow(_nearest(centres, overlap), "label int, node long, copies long, embedding array<double>, shards array<int>")
     dealt = stored(placed, "vector-places").withColumn("shard", F.explode("shards"))
     sizes = stored(dealt.groupBy("label", "shard").agg(F.ceil(F.count("*") / (BLOCK_NODES // 2)).cast("int").alias("blocks")).where("blocks > 2"), "large-shards")
@@ -99,9 +105,11 @@ def _search(nodes: DataFrame, centres: np.ndarray, overlap: int, reach: float) -
     split = dealt.join(sizes, ["label", "shard"], "left").withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int")).withColumn("mate", F.explode(F.sequence(F.lit(0), blocks - 1)))
     split = split.withColumn("low", F.least("own", "mate")).withColumn("high", F.greatest("own", "mate")).drop("blocks", "mate")
     keys = ["label", "shard", "low", "high"]
+    if compare_all:
+        return split.groupBy(*keys).applyInArrow(_shard_links(reach, compare_all), "node long, other long, links long")
     edges = split.select(*keys, "node", "embedding").groupBy(*keys).applyInArrow(_shard_graph, "node long, neighbours array<long>")
     united = edges.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
-    return split.join(united, "node").groupBy(*keys).applyInArrow(_shard_links(reach), "node long, other long, links long")
+    return split.join(united, "node").groupBy(*keys).applyInArrow(_shard_links(reach, compare_all), "node long, other long, links long")
 
 
 def _nearest(centres: np.ndarray, overlap: int):
@@ -124,7 +132,7 @@ def _shard_graph(table: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "neighbours": pa.array([nodes[row[row >= 0]] for row in graph], pa.list_(pa.int64()))})
 
 
-def _shard_links(reach: float):
+def _shard_links(reach: float, compare_all: bool):
     """Links of the shard's own nodes, and of guests whose home this node does not visit.
 
     With blocks, two nodes meet in one pair of blocks, or in all pairs of their common
@@ -139,8 +147,12 @@ def _shard_links(reach: float):
         home = shards[:, 0]
         count = np.zeros(len(nodes), np.int64)
         roots = np.arange(len(nodes))
-        graph = _local(nodes, table["neighbours"])
-        for a, b in vector_graph.search(vectors, graph, np.flatnonzero(home == shard), reach):
+        own_nodes = np.flatnonzero(home == shard)
+        if compare_all:
+            pairs = vector_graph.compare_all(vectors, own_nodes, reach)
+        else:
+            pairs = vector_graph.search(vectors, _local(nodes, table["neighbours"]), own_nodes, reach)
+        for a, b in pairs:
             if mixed:
                 apart = own[a] != own[b]
                 a, b = a[apart], b[apart]
@@ -175,22 +187,40 @@ def _local(nodes: np.ndarray, neighbours: pa.ChunkedArray) -> np.ndarray:
 
 
 def recall(nodes: DataFrame, counts: DataFrame, reach: float) -> float:
-    """Share of the true links of a sample of nodes that the search found."""
-    sample = nodes.orderBy(F.xxhash64("node", F.lit(1))).limit(AUDITED)
-    rows = sample.join(counts, "node", "left").select("node", "label", "embedding", F.coalesce("links", F.lit(0)).alias("links")).collect()
-    if not rows:
-        return 1.0
+    """Share of the true links of a sample of nodes that the search found.
+
+    The sample grows until ``LINKED`` of its nodes have links or it holds all nodes.
+    """
+    parts = max(1, nodes.count() // AUDITED)
+    part = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(parts))
+    seen = linked = found = true = 0
+    while seen < parts and linked < LINKED:
+        more = max(1, min(3 * seen, AUDITED_AT_ONCE // AUDITED))
+        sample = nodes.where((part >= seen) & (part < seen + more))
+        rows = sample.join(counts, "node", "left").select("node", "label", "embedding", F.coalesce("links", F.lit(0)).alias("links")).collect()
+        truth = _true_links(nodes, rows, reach) if rows else {}
+        linked += sum(n > 0 for n in truth.values())
+        true += sum(truth.values())
+        found += sum(min(r["links"], truth[r["node"]]) for r in rows)
+        seen += more
+    return found / true if true else 1.0
+
+
+def _true_links(nodes: DataFrame, rows: list, reach: float) -> dict[int, int]:
+    """Links of the nodes in ``rows``, counted by comparing them with all nodes."""
     wanted = _unit(np.array([r["embedding"] for r in rows]))
     labels, ids = np.array([r["label"] for r in rows]), np.array([r["node"] for r in rows])
+    step = max(1, vector_graph.PAIRS_AT_ONCE // len(rows))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(ids), np.int64)
         for batch in batches:
-            if batch.num_rows:
-                same = (batch.column("label").to_numpy()[:, None] == labels) & (batch.column("node").to_numpy()[:, None] != ids)
-                total += batch.column("copies").to_numpy() @ (same & (_matrix(batch.column("embedding")) @ wanted.T >= reach))
+            for at in range(0, batch.num_rows, step):
+                some = batch.slice(at, step)
+                label, node, copies = (some.column(c).to_numpy() for c in ("label", "node", "copies"))
+                row, one = np.nonzero(_matrix(some.column("embedding")) @ wanted.T >= reach)
+                linked = (label[row] == labels[one]) & (node[row] != ids[one])
+                np.add.at(total, one[linked], copies[row[linked]])
         yield pa.record_batch([pa.array(ids), pa.array(total)], names=["node", "n"])
 
-    truth = {r["node"]: r["n"] for r in nodes.mapInArrow(counted, "node long, n long").groupBy("node").agg(F.sum("n").alias("n")).collect()}
-    found = sum(min(r["links"], truth[r["node"]]) for r in rows)
-    return found / max(1, sum(truth.values())) if sum(truth.values()) else 1.0
+    return {r["node"]: r["n"] for r in nodes.mapInArrow(counted, "node long, n long").groupBy("node").agg(F.sum("n").alias("n")).collect()}

@@ -86,6 +86,16 @@ def search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, reach: f
         yield own[query[other]], found[other]
 
 
+def compare_all(vectors: np.ndarray, queries: np.ndarray, reach: float):
+    """Yield the same pairs as ``search``, found without a graph by comparing every pair."""
+    step = max(1, PAIRS_AT_ONCE // len(vectors))
+    for at in range(0, len(queries), step):
+        own = queries[at : at + step]
+        query, found = np.nonzero(vectors[own] @ vectors.T >= reach)
+        other = own[query] != found
+        yield own[query[other]], found[other]
+
+
 def _look(vectors, graph, own, alike, query, place) -> None:
     """Compare queries with the neighbours of the places they have reached."""
     next_places = graph[place]

@@ -266,6 +266,25 @@ def test_embedding_links_match_all_pairs(spark):
     assert all((found[i]["n_links"], found[i]["component_id"]) == (0, i) for i in range(301, 305))
 
 
+def test_embedding_links_between_tight_families_are_found(spark):
+    rng = np.random.default_rng(4)
+    # Each family has more near-copies than a vector has neighbours; the families are linked too.
+    families = np.eye(8)[:6] * 0.25 + np.eye(8)[7]
+    vectors = np.repeat(families, 90, axis=0) + rng.normal(0, 0.001, (540, 8))
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    found = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {(r["n_links"], r["component_id"]) for r in found} == {(539, 0)}
+
+
+def test_recall_is_measured_where_links_are_rare(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(3000, 32))
+    vectors[1] = vectors[0] + 0.01
+    nodes = spark.createDataFrame([(0, v.tolist(), i, 1) for i, v in enumerate(vectors)], "label int, embedding array<double>, node long, copies long")
+    counts = spark.createDataFrame([(0, 1)], "node long, links long")
+    assert embedding_dedup.recall(nodes, counts, 0.93) == 0.5
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(70, 71), (5, None), (8, 8)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
