@@ -22,6 +22,8 @@ from rangeforge.llm.common import documents_of, text_slices
 from rangeforge.llm.personal_data_examples import EXAMPLES
 
 KINDS = ("email", "ip", "card", "phone")
+#: Labels of the field: no personal data, the first word of a span, and its later words.
+LABELS = ("", *KINDS, *(f"later {kind}" for kind in KINDS))
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -76,8 +78,14 @@ def _is_card(text: str) -> bool:
 
 
 def word_features(words: list[str]) -> list[list[str]]:
-    """Names of the features of every word: its shape, and its neighbours' shapes."""
+    """Names of the features of every word: its shape, and its neighbours' shapes.
+
+    A word that begins a line has a line break in front.
+    """
+    breaks = [w.startswith("\n") for w in words]
+    words = [w.lstrip("\n") for w in words]
     shapes = [_shape(w) for w in words]
+    openings = _card_openings(words)
     padded = ["<start>", *shapes, "<end>"]
     features = []
     for i, (word, shape) in enumerate(zip(words, shapes, strict=True)):
@@ -92,11 +100,31 @@ def word_features(words: list[str]) -> list[list[str]]:
                 f"at={'@' in word}",
                 f"card={_is_card(word)}",
                 f"plain={digits == 0 and '@' not in word}",
+                f"line={breaks[i]}",
+                f"parted={i > 0 and words[i - 1].endswith((',', ';'))}",
+                f"opens={i in openings}",
             ]
         )
     return features
 
 
+def _card_openings(words: list[str]) -> set[int]:
+    """Words that open a card number written in several groups of digits, leftmost and longest first."""
+    found, free = set(), 0
+    for i in range(len(words)):
+        if i < free:
+            continue
+        joined = ""
+        for to, word in enumerate(words[i : i + 5], i + 1):
+            joined += word
+            if not (word.isascii() and word.isdigit()) or len(joined) > 19:
+                break
+            if to > i + 1 and _is_card(joined):
+                found.add(i)
+                free = to
+    return found
+
+
 def _shape(word: str) -> str:
     """Upper-case letters as A, others as a, digits as 9, with runs of letters shortened to one."""
     marked = "".join("9" if "0" <= c <= "9" else "A" if c.isupper() else "a" if c.isalpha() else c for c in word[:40])
@@ -105,7 +133,7 @@ def _shape(word: str) -> str:
 
 @dataclass
 class ShapeField:
-    """Feature weights by label and transition weights; label 0 is no personal data."""
+    """Feature weights by label and transition weights, in the order of ``LABELS``."""
 
     weights: np.ndarray
     transitions: np.ndarray
@@ -141,9 +169,9 @@ class ShapeField:
 def train(examples: list[list[tuple[str, str]]] = EXAMPLES, steps: int = 200, decay: float = 0.02) -> ShapeField:
     """Fit the field by gradient ascent on the regularised log-likelihood.
 
-    ``examples`` are lists of (word, kind), with an empty kind for other words.
+    ``examples`` are lists of (word, label), with labels from ``LABELS``.
     """
-    labels = [np.array([(KINDS.index(kind) + 1) if kind else 0 for _, kind in e]) for e in examples]
+    labels = [np.array([LABELS.index(label) for _, label in e]) for e in examples]
     named = [word_features([w for w, _ in e]) for e in examples]
     index = {f: i for i, f in enumerate(sorted({f for e in named for fs in e for f in fs}))}
     matrices = []
@@ -152,7 +180,7 @@ def train(examples: list[list[tuple[str, str]]] = EXAMPLES, steps: int = 200, de
         for row, fs in zip(matrix, e, strict=True):
             row[[index[f] for f in fs]] = 1
         matrices.append(matrix)
-    size = len(KINDS) + 1
+    size = len(LABELS)
     weights, transitions = np.zeros((len(index), size)), np.zeros((size, size))
     for _ in range(steps):
         to_weights, to_transitions = -decay * weights, -decay * transitions
@@ -190,20 +218,21 @@ def find_spans(texts: list[str], model: ShapeField) -> list[tuple[list[Span], li
     runs, places = [], []
     for i, text in enumerate(texts):
         for run in _runs(text):
-            runs.append([text[a:b] for a, b in run])
+            ends = [run[0][0], *(b for _, b in run)]
+            runs.append([("\n" if "\n" in text[end:a] else "") + text[a:b] for end, (a, b) in zip(ends, run)])
             places.append((i, run))
     added: list[list[Span]] = [[] for _ in texts]
     for labels, (i, run) in zip(model.decode(runs), places, strict=True):
         at = 0
         while at < len(run):
             to = at + 1
-            while to < len(run) and labels[to] == labels[at]:
+            kind = LABELS[labels[at]].removeprefix("later ")
+            while to < len(run) and kind and LABELS[labels[to]] == f"later {kind}":
                 to += 1
-            start, end = run[at][0], run[to - 1][1]
-            if labels[at]:
-                start, end = _trimmed(texts[i], start, end)
-                if _plausible(KINDS[labels[at] - 1], texts[i][start:end]):
-                    added[i].append((KINDS[labels[at] - 1], start, end))
+            if kind:
+                start, end = _trimmed(texts[i], run[at][0], run[to - 1][1])
+                if _plausible(kind, texts[i][start:end]):
+                    added[i].append((kind, start, end))
             at = to
     return [(b, _apart(a, b)) for a, b in zip(added, base, strict=True)]
 

@@ -1,6 +1,7 @@
 """Labelled lines for the personal data field. All names, numbers and addresses are made up.
 
-Personal data stands in braces after its kind, as in ``{phone:555 0100}``.
+Personal data stands in braces after its kind, as in ``{phone:555 0100}``. A ``¶``
+before a word or brace begins a new line of the text.
 """
 
 from __future__ import annotations
@@ -52,13 +53,41 @@ shared under CC BY-NC 4.0.
 see the licence, Version 2.0.
 the parcel 1219538112535716 is late
 nobody came to the house that day
+call {phone:212-555-0147} {phone:212-555-0148} {phone:212-555-0149} today
+numbers {phone:2125550147} {phone:2125550148} {phone:2125550150} of the team
+¶{phone:2125550161} ¶{phone:2125550162} ¶{phone:2125550163}
+¶{phone:017-555-0133} ¶{phone:017-555-0134} ¶{phone:017-555-0135}
+desks {phone:(212) 555-0171} {phone:(212) 555-0172} {phone:(212) 555-0173} and more
+¶{phone:(040) 555 0175} ¶{phone:(040) 555 0176} ¶{phone:(040) 555 0177}
+¶{phone:030 5550 1234} ¶{phone:030 5550 1235} ¶{phone:030 5550 1236}
+lines {phone:030 5550 1244} {phone:030 5550 1245} {phone:030 5550 1246} are free
+¶{phone:555-0101} ¶{phone:555-0102} ¶{phone:555-0103}
+call {phone:555-0104} or ask at the desk
+ring {phone:555-0105} {phone:555-0106} {phone:555-0107} in turn
+use {phone:555-0108} {phone:555-0109} for the shop
+try {phone:555-0110,} {phone:555-0111,} {phone:555-0112} for the rest
+or {phone:555-0113,} {phone:555-0114} at night
+also {phone:(212) 555-0174,} {phone:(212) 555-0175;} {phone:212-555-0176} by day
+¶Ann {phone:212-555-0181} ¶Bo {phone:212-555-0182} ¶Kim {phone:212-555-0183}
+cards {card:4111111111111111} {card:5500000000000004} {card:4012888888881881} on file
+¶{card:4111111111111111} ¶{card:4012888888881881} ¶{card:5500000000000004}
+cards {card:4111-1111-1111-1111} {card:4012-8888-8888-1881} were charged
+cards {card:4111 1111 1111 1111} {card:4012 8888 8888 1881} {card:5500 0000 0000 0004} too
+¶{card:4012 8888 8888 1881} ¶{card:4111 1111 1111 1111}
+write to {email:info@localhost} {email:sales@intranet} {email:desk@office} first
+hosts {ip:10.0.0.12} {ip:10.0.0.13} {ip:10.0.0.14} are down
+¶1999 ¶2004 ¶2011 ¶12.50
+¶1234567890123456 ¶9807915762804491 ¶1219538112535716
+the sums 1204 3310 2875 and 1992 were paid
 """
 
 
 def _labelled(line: str) -> list[tuple[str, str]]:
     words = []
-    for kind, marked, plain in re.findall(r"\{(\w+):([^}]*)\}|(\S+)", line):
-        words += [(word, kind) for word in (marked or plain).split()]
+    for begins, kind, marked, plain in re.findall(r"(¶?)(?:\{(\w+):([^}]*)\}|(\S+))", line):
+        first, *later = (marked or plain).split()
+        words.append(("\n" * len(begins) + first, kind))
+        words += [(word, f"later {kind}") for word in later]
     return words
 
 

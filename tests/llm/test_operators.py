@@ -222,6 +222,21 @@ def test_personal_data_patterns_and_added_spans():
     assert none == nothing == []
 
 
+@pytest.mark.parametrize("between", [" ", "\n", ", "])
+def test_personal_data_in_lists_is_found_one_by_one(between):
+    # All numbers are made up.
+    lists = {
+        "phone": [["2125550123", "2125550124"], ["646-555-0131", "646-555-0132", "646-555-0133"], ["555-0141", "555-0142"]],
+        "card": [["4242424242424242", "4000056655665556"], ["4242 4242 4242 4242", "4000 0566 5566 5556"]],
+    }
+    model = personal_data.train()
+    for kind, groups in lists.items():
+        for numbers in groups:
+            text = "we have " + between.join(numbers) + " for the team"
+            base, added = personal_data.find_spans([text], model)[0]
+            assert [(k, text[a:b]) for k, a, b in sorted(base + added, key=lambda s: s[1])] == [(kind, n) for n in numbers]
+
+
 def test_line_model_tells_held_out_documents_apart():
     rng = random.Random(3)
 
