@@ -514,10 +514,11 @@ def run_from_event_log(spark: SparkSession, d: str, task_id: str = TASK, seed: i
     root = fresh_work_path(spark, "run_from_event_log")
     good, bad = EL.ingest_event_log(_log(spark, d))
     EL.write_record_tables(good, bad, f"{root}/records", f"{root}/quarantine")
-    panel = PN.build_panel(EL.read_record_table(spark, f"{root}/records"))
+    preset = _preset(spark, d, task_id)
+    panel = PN.build_panel(EL.read_record_table(spark, f"{root}/records"), attributes=PN.task_attributes(preset))
     TB.save_panel(panel, f"{root}/panel")
     stored = spark.read.parquet(f"{root}/panel")
-    return EX.run_experiment(stored, _preset(spark, d, task_id), _catalog(spark, d), f"{root}/experiment", EX.ExperimentConfig(seed=seed))
+    return EX.run_experiment(stored, preset, _catalog(spark, d), f"{root}/experiment", EX.ExperimentConfig(seed=seed))
 
 
 def save_predictions(spark: SparkSession, d: str, task_id: str = TASK) -> DataFrame:

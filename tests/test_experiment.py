@@ -39,6 +39,15 @@ def test_run_experiment_keeps_the_leaderboard_laws(spark, sf_tiny):
     assert preds.where((F.col("model_type") != spec.BASE_TARGET) & (F.col("predicted") < 0)).count() == 0
 
 
+def test_a_log_with_thousands_of_teams_reaches_the_experiment(spark, sf_small, monkeypatch):
+    log = jobs._log(spark, sf_small).withColumn("sub_team", F.concat(F.lit("Team "), F.col("seq").cast("string")))
+    monkeypatch.setattr(jobs, "_log", lambda *_: log)
+    monkeypatch.setattr(jobs.EX, "run_experiment", lambda panel, *_: panel)
+    panel = jobs.run_from_event_log(spark, sf_small)
+    assert panel.count() > 1000
+    assert "sub_sex_M" in panel.columns and not any(c.startswith("sub_team") for c in panel.columns)
+
+
 def test_forest_predictions_lie_within_the_train_labels(spark, sf_small):
     table, inputs, _ = jobs._model_table(spark, sf_small, "eff_30", spec.DEFAULT_SEED, "test_forest")
     lo, hi = table.where(F.col("split") == "train").agg(F.min("label"), F.max("label")).first()
