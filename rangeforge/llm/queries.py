@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rangeforge.llm import embedding_dedup, line_dedup, line_quality, packing, personal_data, phrase_index, repeated_passages, section_tokens, simhash, word_model
+from rangeforge.llm import centroid_clusters, embedding_dedup, line_dedup, line_quality, merkle_manifest, packing, personal_data, phrase_index, repeated_passages, section_tokens, simhash, web_archive, word_model
 from rangeforge.llm.common import stored
+from rangeforge.session import fresh_work_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -113,3 +114,38 @@ def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate vectors of one label, and the one vector kept of each group."""
     found = embedding_dedup.near_duplicates(_table(spark, tables_dir, "embeddings"))
     return found.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's cluster after ten rounds with eight centroids, and how tight the clusters are."""
+    found = centroid_clusters.cluster_vectors(_table(spark, tables_dir, "embeddings"))
+    inertia = found.members.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("inertia")).collect()
+    total = sum(int(r["inertia"]) for r in inertia)
+    names = [(r["cluster"], int(r["inertia"]), total, ",".join(map(str, found.centroids[r["cluster"]]))) for r in inertia]
+    about = spark.createDataFrame(names, "cluster int, cluster_inertia long, inertia long, centroid string")
+    digest = F.sha2(F.col("centroid").cast("binary"), 256).alias("centroid_sha256")
+    return found.members.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest)
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A hash tree over all documents, checked against copies half of which lost their line breaks."""
+    docs = _table(spark, tables_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = merkle_manifest.record_hash([*fields, F.col("text")])
+    tampered = F.when(_remainder("doc_id", 2) == 0, merkle_manifest.record_hash([*fields, F.replace("text", F.lit("\n"), F.lit(""))])).otherwise(leaf)
+    found = merkle_manifest.manifest(docs.select("source", "doc_id", leaf.alias("leaf"), tampered.alias("offered")), "source", "doc_id")
+    proof = F.sha2(F.lower(F.hex("proof")).cast("binary"), 256).alias("proof_sha256")
+    return found.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written as WARC archives and read back, with what each record holds."""
+    pages = _table(spark, tables_dir, "pages")
+    path = fresh_work_path(spark, "archives")
+    web_archive.write_archives(web_archive.archive_records(pages, web_archive.shared_payloads(pages)), path)
+    chunks = web_archive.read_chunks(spark, path, with_data=False).where("last")
+
+    def page(name: str):
+        return F.regexp_extract(name, "[0-9-]+", 0).try_cast("long")
+
+    return chunks.select(page("record_id").alias("page_id"), F.col("bytes_so_far").alias("payload_bytes"), F.col("sha1_so_far").alias("payload_digest"), F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))
