@@ -2,7 +2,7 @@
 
 Rows are leaves of their group's tree, and the groups' roots are leaves of one more
 tree. A node is the hash of up to three neighbours of the level below. Stored rows hold
-four levels of a subtree each and link to the subtree above, so that a recursive query
+six levels of a subtree each and link to the subtree above, so that a recursive query
 climbs from a leaf to the root in few steps, collecting the neighbours it passes.
 """
 
@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from rangeforge.llm.common import stored
 from rangeforge.llm.ordered_numbers import numbered
 
-#: Nodes hashed together, and leaves of a stored subtree of four levels.
+#: Nodes hashed together, and levels of a stored subtree with the number of its leaves.
 FANOUT = 3
-SUBTREE = FANOUT**4
+LEVELS = 6
+SUBTREE = FANOUT**LEVELS
 #: Leaves that look up the same stored row. Subtrees over more leaves are stored once per block.
-BLOCK = SUBTREE**2
+BLOCK = 9 * SUBTREE
 #: Number of the tree above the groups' trees, which are numbered from 0.
 TOP = -1
 
@@ -36,11 +37,11 @@ WITH RECURSIVE climb AS (
                                     slice(level, CAST(s.at + 2 AS INT), CAST(2 - s.at % 3 AS INT))) AS BINARY), 256),
         'proof', concat(s.proof, unhex(concat_ws('', slice(level, CAST(s.at - s.at % 3 + 1 AS INT), CAST(s.at % 3 AS INT)),
                                                  slice(level, CAST(s.at + 2 AS INT), CAST(2 - s.at % 3 AS INT))))))),
-    CASE WHEN n.tree >= 0 THEN n.top ELSE c.subroot END
+    CASE WHEN n.tree >= 0 THEN unhex(n.top) ELSE c.subroot END
   FROM climb c JOIN {nodes} n
     ON n.tree = c.tree AND n.height = c.height AND n.at = c.at div {width} AND n.block = c.leaf_number div {block}
 )
-SELECT leaf_number, path.hash AS folded_root, path.proof AS proof, subroot FROM climb WHERE tree IS NULL
+SELECT leaf_number, path.hash AS folded_root, path.proof AS proof, lower(hex(subroot)) AS subroot FROM climb WHERE tree IS NULL
 """
 
 
@@ -84,7 +85,7 @@ def manifest(leaves: DataFrame, group: str, order: str) -> DataFrame:
         F.lit(0).alias("height"),
         F.when(F.col("n") > 1, F.col("at")).otherwise(F.col("tree")).alias("at"),
         F.struct(F.lit(0).cast("long").alias("at"), F.col("offered").alias("hash"), F.lit(b"").alias("proof")).alias("path"),
-        F.when(F.col("n") == 1, F.col("leaf")).alias("subroot"),
+        F.when(F.col("n") == 1, F.unhex("leaf")).alias("subroot"),
     )
     climbed = _climb(starts, _per_block(nodes) if nodes else None)
     found = rows.join(climbed, "leaf_number").select(F.col("g").alias(group), F.col("o").alias(order), "leaf", "offered", "subroot", F.lit(last["hash"] if last else None).cast("string").alias("root"), "proof", "folded_root")
@@ -120,7 +121,7 @@ def _build(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
 def _levels(hashes: Column, n: Column) -> Column:
     """The levels of a subtree from its lowest up, the last one with a single node. ``n`` is the
     number of nodes of the whole level, which says how far the tree still rises."""
-    steps = F.when(n > FANOUT**3, 4).when(n > FANOUT**2, 3).when(n > FANOUT, 2).otherwise(1)
+    steps = sum([(n > FANOUT**i).cast("int") for i in range(LEVELS)], F.lit(0))
 
     def above(level: Column) -> Column:
         runs = F.sequence(F.lit(0), F.floor((F.size(level) - 1) / FANOUT).cast("int"))
@@ -151,14 +152,20 @@ def _per_block(subtrees: list[DataFrame]) -> DataFrame:
 
 
 def _climb(starts: DataFrame, nodes: DataFrame | None) -> DataFrame:
-    """Run the recursive query. Spark's limit on its rows is lifted while it runs."""
+    """Run the recursive query without Spark's limit on its rows.
+
+    No lookup has more than ``BLOCK`` leaves, so splitting skewed joins is off meanwhile: the
+    pieces would add up from step to step.
+    """
     if nodes is None:
-        return starts.select("leaf_number", F.col("path.hash").alias("folded_root"), F.col("path.proof").alias("proof"), "subroot")
+        return starts.select("leaf_number", F.col("path.hash").alias("folded_root"), F.col("path.proof").alias("proof"), F.lower(F.hex("subroot")).alias("subroot"))
     spark = starts.sparkSession
-    limit = "spark.sql.cteRecursionRowLimit"
-    before = spark.conf.get(limit)
-    spark.conf.set(limit, "-1")
+    settings = {"spark.sql.cteRecursionRowLimit": "-1", "spark.sql.adaptive.skewJoin.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         return stored(spark.sql(CLIMB, starts=starts, nodes=nodes, width=SUBTREE, block=BLOCK), "proofs")
     finally:
-        spark.conf.set(limit, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -21,7 +21,7 @@ def numbered(df: DataFrame, order: list[str], name: str = "number") -> DataFrame
     placed = stored(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(name, local), "numbered")
     part = F.shiftright(name, _PART_BITS)
     before, offsets = 0, []
-    for row in placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).orderBy("part").collect():
+    for row in sorted(placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).collect()):
         offsets.append((row["part"], before))
         before += row["n"]
     starts = F.broadcast(df.sparkSession.createDataFrame(offsets, "range_part long, rows_before long"))

@@ -47,14 +47,14 @@ def check(spark, rows):
     assert sorted(map(tuple, found.select(*columns).collect()), key=repr) == sorted(expected, key=repr)
 
 
-@pytest.mark.parametrize("sizes", [{"a": 1}, {"a": 2}, {"a": 1, "b": 1}, {None: 4, "": 1, "é": 82, "z": 3, "Z": 28}, {f"g{i}": 1 + i % 3 for i in range(90)}])
+@pytest.mark.parametrize("sizes", [{"a": 1}, {"a": 2}, {"a": 1, "b": 1}, {None: 4, "": 1, "é": 730, "z": 3, "Z": 28}, {f"g{i}": 1 + i % 3 for i in range(740)}])
 def test_proofs_of_small_trees(spark, sizes):
     rows = [(g, i, sha(str(g), str(i)), sha("changed" if i % 4 == 1 else str(g), str(i))) for g, n in sizes.items() for i in range(n)]
     check(spark, rows)
 
 
 def test_large_groups_share_no_single_lookup(spark, monkeypatch):
-    monkeypatch.setattr(merkle_manifest, "BLOCK", 81)
+    monkeypatch.setattr(merkle_manifest, "BLOCK", 100)
     check(spark, [("hot" if i < 7000 else f"g{i % 7}", i, sha(str(i)), sha(str(i))) for i in range(7300)])
 
 
