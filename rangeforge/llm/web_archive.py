@@ -86,8 +86,11 @@ def _record() -> Column:
 
 
 def write_archives(records: DataFrame, path: str) -> None:
-    """Write records as gzip WARC files into the new folder ``path``, one file per task."""
-    records.write.option("lineSep", "\r\n").option("compression", "gzip").text(path)
+    """Write records as gzip WARC files into the new folder ``path``, one file per task.
+
+    Compression takes most of the time, so its fastest level is used.
+    """
+    records.write.option("lineSep", "\r\n").option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(path)
 
 
 def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES, with_data: bool = True) -> DataFrame:
