@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangeforge import spec
+from rangeforge.functions.columns import named, text_list
 from rangeforge.operators import bounds as B
 from rangeforge.operators import diagnostics as D
 from rangeforge.operators import metrics as M
@@ -24,9 +25,11 @@ from rangeforge.operators import losses as LO
 from rangeforge.operators import network as N
 from rangeforge.operators.encode import encode_record_types as _encode_types
 from rangeforge.operators.encode import one_hot_all as one_hot_encode
+from rangeforge.operators.rollup import daily_rollup as daily_rollup_of
 from rangeforge.operators.rollup import rollup_log_records
 from rangeforge.plans import leaderboard as LB
 from rangeforge.plans import panel as PN
+from rangeforge.plans import panel_store as PS
 from rangeforge.plans import experiment as EX
 from rangeforge.plans import prepare as PR
 from rangeforge.plans.resumable import resumable_leaderboard
@@ -224,7 +227,7 @@ def prepare_model_table(spark: SparkSession, d: str, task_id: str = TASK, seed:
     table = PR.prepare_model_table(_raw_panel(spark, d), _preset(spark, d, task_id), seed)
     path = fresh_work_path(spark, "prepare_model_table")
     table.write.mode("errorifexists").partitionBy("split").parquet(path)
-    return spark.read.parquet(path).select(*table.columns)
+    return spark.read.parquet(path).select(*[named(c) for c in table.columns])
 
 
 def split_summary(spark: SparkSession, d: str, seed: int = SEED) -> DataFrame:
@@ -514,11 +517,8 @@ def run_from_event_log(spark: SparkSession, d: str, task_id: str = TASK, seed: i
     root = fresh_work_path(spark, "run_from_event_log")
     good, bad = EL.ingest_event_log(_log(spark, d))
     EL.write_record_tables(good, bad, f"{root}/records", f"{root}/quarantine")
-    preset = _preset(spark, d, task_id)
-    panel = PN.build_panel(EL.read_record_table(spark, f"{root}/records"), attributes=PN.task_attributes(preset))
-    TB.save_panel(panel, f"{root}/panel")
-    stored = spark.read.parquet(f"{root}/panel")
-    return EX.run_experiment(stored, preset, _catalog(spark, d), f"{root}/experiment", EX.ExperimentConfig(seed=seed))
+    stored = PS.write_panel_store(daily_rollup_of(EL.read_record_table(spark, f"{root}/records")), f"{root}/panel")
+    return EX.run_experiment(stored, _preset(spark, d, task_id), _catalog(spark, d), f"{root}/experiment", EX.ExperimentConfig(seed=seed))
 
 
 def save_predictions(spark: SparkSession, d: str, task_id: str = TASK) -> DataFrame:
@@ -562,9 +562,17 @@ PANEL_REPORT = (
 
 def build_panel(spark: SparkSession, d: str) -> DataFrame:
     """Build the full panel from the log, store it, and return a selection of its columns."""
-    path = fresh_work_path(spark, "panel")
-    PN.build_panel(_rollup(spark, d), rolled=True).write.parquet(path)
-    return spark.read.parquet(path).select(*PANEL_REPORT)
+    return PS.write_panel_store(_rollup(spark, d), fresh_work_path(spark, "panel")).select(*PANEL_REPORT)
+
+
+def refresh_panel(spark: SparkSession, d: str, cutoff: str = "2021-12-01 00:00:00") -> DataFrame:
+    """Store the panel of the records that had arrived before ``cutoff``, then merge all later
+    ones into it, and return a selection of the refreshed panel's columns."""
+    typed = EL.typed_records(_log(spark, d)).where(F.col("quarantine_reason").isNull())
+    known = F.coalesce(F.col("loaded_at") < F.lit(cutoff).cast("timestamp"), F.lit(False))
+    root = fresh_work_path(spark, "refresh_panel")
+    PS.write_panel_store(rollup_log_records(typed.where(known)), f"{root}/before")
+    return PS.refresh_panel(spark, f"{root}/before", typed, typed.where(~known), f"{root}/after").select(*PANEL_REPORT)
 
 
 def export_panel_csv(spark: SparkSession, d: str) -> DataFrame:
@@ -580,9 +588,12 @@ def export_panel_csv(spark: SparkSession, d: str) -> DataFrame:
 def one_hot_all(spark: SparkSession, d: str, column: str = "sub_shift") -> DataFrame:
     """Flags of every value of a text column of the log, one row per record and flag."""
     flagged = one_hot_encode(_log(spark, d).select("seq", column), column)
-    flags = [c for c in flagged.columns if c not in ("seq", column)]
-    rows = [F.struct(F.lit(c).alias("flag"), F.col(f"`{c}`").alias("value")) for c in flags]
-    return flagged.select("seq", column, F.inline(F.array(*rows))) if rows else flagged.select("seq", column, F.lit("").alias("flag"), F.lit(0).alias("value")).limit(0)
+    flags = flagged.columns[2:]
+    # Names may differ only in case, so the flags are read by position.
+    places = [f"flag_{i}" for i in range(len(flags))]
+    values = F.array(*places).cast("array<int>")
+    rows = flagged.toDF("seq", column, *places).select("seq", column, F.posexplode(values).alias("place", "value"))
+    return rows.select("seq", column, F.get(text_list(flags), "place").alias("flag"), "value")
 
 
 def prepare_model_table_task_policy(spark: SparkSession, d: str, task_id: str = TASK, seed: int = SEED) -> DataFrame:

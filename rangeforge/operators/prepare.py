@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rangeforge import spec
+from rangeforge.functions.columns import named
 from rangeforge.session import cut_lineage
 from rangeforge.spec import DATE, ENTITY, KEYS, TaskPreset
 
@@ -33,14 +34,7 @@ def fill_sentinel(panel: DataFrame, cols=None, value: int = -1) -> DataFrame:
     """
     cols = set(spec.sentinel_columns() if cols is None else cols)
     types = dict((f.name, f.dataType) for f in panel.schema.fields)
-    out = []
-    for name in panel.columns:
-        c = F.col(name)
-        if name in cols:
-            out.append(F.when(is_missing(c, types[name]), F.lit(value).cast(types[name])).otherwise(c).alias(name))
-        else:
-            out.append(c)
-    return panel.select(*out)
+    return panel.withColumns({name: F.when(is_missing(named(name), types[name]), F.lit(value).cast(types[name])).otherwise(named(name)) for name in panel.columns if name in cols})
 
 
 def complete_rows(panel: DataFrame, cols) -> Column:
@@ -50,7 +44,7 @@ def complete_rows(panel: DataFrame, cols) -> Column:
     for name in cols:
         if name not in types:
             raise ValueError(f"panel has no column {name}")
-        cond = cond & ~is_missing(F.col(name), types[name])
+        cond = cond & ~is_missing(named(name), types[name])
     return cond
 
 
@@ -129,7 +123,7 @@ def select_task(panel: DataFrame, preset: TaskPreset, extra: tuple[str, ...] = (
     missing = [c for c in list(preset.features) + [preset.target] if c not in cols]
     if missing:
         raise ValueError(f"panel lacks columns named by task {preset.task_id}: {missing}")
-    return panel.select(*KEYS, *extra, *preset.features, *task_dummy_columns(panel.columns, preset), F.col(preset.target).alias("label"))
+    return panel.select(*KEYS, *extra, *preset.features, *[named(c) for c in task_dummy_columns(panel.columns, preset)], F.col(preset.target).alias("label"))
 
 
 def task_dummy_columns(columns, preset: TaskPreset) -> list[str]:
@@ -146,18 +140,18 @@ def standardize(rows: DataFrame, cols, split_col: str = "split", fit_split: str
     ((x - m) / s, or x - m when s is 0). The statistics are one aggregate (two numbers
     per column reach the driver) and enter the projection as literals."""
     stats = rows.where(F.col(split_col) == fit_split).agg(
-        *[F.avg(F.col(c).cast("double")).alias(f"_m_{i}") for i, c in enumerate(cols)],
-        *[F.stddev_pop(F.col(c).cast("double")).alias(f"_s_{i}") for i, c in enumerate(cols)],
+        *[F.avg(named(c).cast("double")).alias(f"_m_{i}") for i, c in enumerate(cols)],
+        *[F.stddev_pop(named(c).cast("double")).alias(f"_s_{i}") for i, c in enumerate(cols)],
     ).first()
     out = []
     for name in rows.columns:
         if name in cols:
             i = list(cols).index(name)
-            centred = F.col(name).cast("double") - F.lit(stats[f"_m_{i}"]).cast("double")
+            centred = named(name).cast("double") - F.lit(stats[f"_m_{i}"]).cast("double")
             s = stats[f"_s_{i}"]
             out.append((centred if s == 0 else centred / F.lit(s)).alias(name))
         else:
-            out.append(F.col(name))
+            out.append(named(name))
     return rows.select(*out)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rangeforge import spec
-from rangeforge.functions.columns import clip_bound
+from rangeforge.functions.columns import clip_bound, named
 from rangeforge.operators import bounds as B
 from rangeforge.operators import network as N
 from rangeforge.operators import prepare as P
@@ -44,7 +44,7 @@ def write_model_table(panel: DataFrame, preset: TaskPreset, path: str, seed: int
     else:
         table = P.select_task(split_table, preset, extra=("split",))
     table.write.mode("errorifexists").partitionBy("split").parquet(path)
-    return panel.sparkSession.read.parquet(path).select(*table.columns)
+    return panel.sparkSession.read.parquet(path).select(*[named(c) for c in table.columns])
 
 
 def write_split_table(panel: DataFrame, presets: list[TaskPreset], path: str, seed: int) -> DataFrame:
@@ -54,7 +54,7 @@ def write_split_table(panel: DataFrame, presets: list[TaskPreset], path: str, se
     cols = {"split", *spec.KEYS}
     for p in presets:
         cols |= set(P.task_inputs(rows.columns, p)) | {p.target, p.spread, p.naive_mean, p.naive_persistence}
-    rows.select(*[c for c in rows.columns if c in cols]).write.mode("errorifexists").partitionBy("split").parquet(path)
+    rows.select(*[named(c) for c in rows.columns if c in cols]).write.mode("errorifexists").partitionBy("split").parquet(path)
     return panel.sparkSession.read.parquet(path)
 
 

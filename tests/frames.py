@@ -74,13 +74,13 @@ def _close(a, b, rel: float, abs_: float) -> bool:
 
 
 def assert_same_rows(spark_df, duck_rel, key=None, rel: float = 1e-7, abs_: float = 1e-9, check_columns: bool = True):
-    """Spark DataFrame and DuckDB relation hold the same rows (any order, floats within tolerance)."""
+    """A Spark DataFrame and a DuckDB relation or another Spark DataFrame hold the same rows (any order, floats within tolerance)."""
     s_cols = spark_df.columns
     d_cols = list(duck_rel.columns)
     if check_columns:
         assert s_cols == d_cols, f"columns differ:\n spark {s_cols}\n duck  {d_cols}"
     s_rows = rows_of(spark_df.collect())
-    d_rows = rows_of(duck_rel.fetchall())
+    d_rows = rows_of(duck_rel.collect() if hasattr(duck_rel, "collect") else duck_rel.fetchall())
     assert len(s_rows) == len(d_rows), f"row counts differ: spark {len(s_rows)}, duck {len(d_rows)}"
     if key:
         idx = [s_cols.index(k) for k in key]
