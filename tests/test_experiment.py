@@ -15,7 +15,7 @@ from rangeforge.sources import tables as TB
 
 def test_run_experiment_keeps_the_leaderboard_laws(spark, sf_tiny):
     run_dir = fresh_work_path(spark, "test_run_experiment")
-    cfg = ExperimentConfig(num_trees=20, max_depth=4, train=N.TrainConfig(max_epochs=70, local_epochs=35))
+    cfg = ExperimentConfig(num_trees=20, max_depth=4, train=N.TrainConfig(max_epochs=70))
     panel = TB.read_table(spark, sf_tiny, "person_days")
     preset = TB.load_task_preset(spark, TB.table_path(sf_tiny, "task_presets"), "eff_30")
     catalog = TB.load_model_catalog(spark, TB.table_path(sf_tiny, "model_catalog"))
