@@ -507,6 +507,11 @@ def run_experiment(spark: SparkSession, d: str, task_id: str = TASK, seed: int =
     return EX.run_experiment(_raw_panel(spark, d), _preset(spark, d, task_id), _catalog(spark, d), fresh_work_path(spark, "run_experiment"), EX.ExperimentConfig(seed=seed))
 
 
+def holdout_range_check(spark: SparkSession, d: str, task_id: str = TASK, seed: int = SEED) -> DataFrame:
+    """Whether the ranges chosen in validation keep their quality on the test workers."""
+    return EX.holdout_range_check(_raw_panel(spark, d), _preset(spark, d, task_id), fresh_work_path(spark, "holdout_range_check"), EX.ExperimentConfig(seed=seed))
+
+
 def run_all_presets(spark: SparkSession, d: str, seed: int = SEED) -> DataFrame:
     root = fresh_work_path(spark, "run_all_presets")
     return EX.run_all_presets(_raw_panel(spark, d), _presets(spark, d), _catalog(spark, d), root, EX.ExperimentConfig(seed=seed))

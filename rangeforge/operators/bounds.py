@@ -49,9 +49,10 @@ def global_mae(points: DataFrame) -> float | None:
     return points.agg(F.avg(F.abs(F.col("y") - F.col("t")))).first()[0]
 
 
-def with_global_mae(points: DataFrame) -> DataFrame:
-    """Add ``mae``, the global mean absolute error, as a literal column."""
-    return points.withColumn("mae", F.lit(global_mae(points)).cast("double"))
+def with_global_mae(points: DataFrame, mae: float | None = None) -> DataFrame:
+    """Add ``mae``, the global mean absolute error, as a literal column. Pass the one found
+    on other rows to apply it unchanged."""
+    return points.withColumn("mae", F.lit(global_mae(points) if mae is None else mae).cast("double"))
 
 
 def _mae_bounds(t: Column, mae: Column) -> list[tuple[str, str, Column]]:
@@ -90,9 +91,9 @@ def sd_bounds(points: DataFrame, multipliers=spec.SD_MULTIPLIERS) -> DataFrame:
     return _explode(points, _sd_bounds(F.col("t"), F.col("spread"), multipliers))
 
 
-def derived_bounds(points: DataFrame, multipliers=spec.SD_MULTIPLIERS) -> DataFrame:
+def derived_bounds(points: DataFrame, multipliers=spec.SD_MULTIPLIERS, mae: float | None = None) -> DataFrame:
     """All 20 MAE and SD bounds in one pass (one generator over each point row)."""
-    p = with_global_mae(points)
+    p = with_global_mae(points, mae)
     items = _mae_bounds(F.col("t"), F.col("mae"))[:1] + _sd_bounds(F.col("t"), F.col("spread"), multipliers)[: len(multipliers)]
     items += _mae_bounds(F.col("t"), F.col("mae"))[1:] + _sd_bounds(F.col("t"), F.col("spread"), multipliers)[len(multipliers):]
     return _explode(p, items)

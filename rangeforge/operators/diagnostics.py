@@ -49,7 +49,7 @@ def bound_diagnostics(bounds: DataFrame, bins: int = 20) -> DataFrame:
     )
 
 
-#: Widths of one range that differ by less than this share of the largest are one width.
+#: Widths of one range that differ by no more than this are one width.
 WIDTH_NOISE = 1e-9
 
 
@@ -62,7 +62,7 @@ def range_profile(ranges: DataFrame, bins: int = 20) -> DataFrame:
     w = F.col("predicted_ceiling") - F.col("predicted_floor")
     ext = ranges.groupBy("model_id").agg(F.min(w).alias("_lo"), F.max(w).alias("_hi"))
     lo, hi = F.col("_lo"), F.col("_hi")
-    width_bin = F.when(hi - lo <= WIDTH_NOISE * F.greatest(F.abs(hi), F.abs(lo)), F.lit(1)).otherwise(
+    width_bin = F.when(hi - lo <= WIDTH_NOISE, F.lit(1)).otherwise(
         F.least(F.lit(bins), (F.floor(F.lit(float(bins)) * (w - lo) / (hi - lo)) + 1).cast("int"))
     )
     t = F.col("predicted_target")

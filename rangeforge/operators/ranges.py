@@ -23,13 +23,13 @@ def _explode_ranges(points: DataFrame, items: list[tuple[Column, Column, Column]
     )
 
 
-def pair_bounds(points: DataFrame, multipliers=spec.SD_MULTIPLIERS) -> DataFrame:
+def pair_bounds(points: DataFrame, multipliers=spec.SD_MULTIPLIERS, mae: float | None = None) -> DataFrame:
     """Like with like: ``jnt_rng_MAE`` (MAE floor and ceiling) and ``jnt_rng_SD_<k>`` (the
     same multiple on both sides). Both bounds come from the same point row, so pairing is a
     projection and a generator, not a join."""
-    p = with_global_mae(points)
-    t, mae, spread = F.col("t"), F.col("mae"), F.col("spread")
-    items = [(F.lit("jnt_rng_MAE"), clip_bound(t + mae), clip_bound(t - mae))]
+    p = with_global_mae(points, mae)
+    t, offset, spread = F.col("t"), F.col("mae"), F.col("spread")
+    items = [(F.lit("jnt_rng_MAE"), clip_bound(t + offset), clip_bound(t - offset))]
     for k in multipliers:
         kk = F.lit(float(k))
         items.append((F.lit(f"jnt_rng_SD_{k}"), clip_bound(t + kk * spread), clip_bound(t - kk * spread)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rangeforge import spec
@@ -17,7 +17,9 @@ from rangeforge.functions.columns import clip_bound, named
 from rangeforge.operators import bounds as B
 from rangeforge.operators import network as N
 from rangeforge.operators import prepare as P
-from rangeforge.operators.forest import forest_forecast
+from rangeforge.operators import metrics as M
+from rangeforge.operators import ranges as R
+from rangeforge.operators.forest import fit_forest, predict
 from rangeforge.plans import leaderboard as LB
 from rangeforge.plans.prepare import prepare_model_table, split_rows
 from rangeforge.session import cut_lineage
@@ -73,6 +75,39 @@ def network_predictions(valid: DataFrame, weights) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class FittedModels:
+    """The forest and the networks of one run, ready for rows of any split."""
+
+    inputs: list[str]
+    spread: str
+    forest: tuple
+    networks: list
+
+
+def fit_models(table: DataFrame, preset: TaskPreset, run_dir: str, cfg: ExperimentConfig) -> FittedModels:
+    """Fit the forest and all 40 networks on the train rows; the weights are stored under ``run_dir``."""
+    inputs = P.task_inputs(table.columns, preset)
+    train = table.where(F.col("split") == "train")
+    forest = fit_forest(train, inputs, cfg.seed, cfg.num_trees, cfg.max_depth, cfg.max_bins)
+    weights = N.train_networks(train, inputs, N.network_specs(), preset.task_id, cfg.train, cfg.partitions)
+    weights.write.mode("errorifexists").parquet(f"{run_dir}/network_weights")
+    return FittedModels(inputs, preset.spread, forest, table.sparkSession.read.parquet(f"{run_dir}/network_weights").collect())
+
+
+def apply_models(fitted: FittedModels, rows: DataFrame) -> LB.BoundSet:
+    """Point forecasts and network bounds of ``rows``."""
+    point = predict(fitted.forest, rows, fitted.inputs)
+    spread = rows.select(*KEYS, F.col(fitted.spread).cast("double").alias("spread"))
+    points = point.join(spread, list(KEYS)).select(*KEYS, F.col("value").alias("t"), F.col("actual").alias("y"), "spread")
+    return LB.BoundSet(cut_lineage(points), cut_lineage(network_predictions(rows, fitted.networks)))
+
+
+def base_predictions(bs: LB.BoundSet, mae: float | None = None) -> DataFrame:
+    """Every base model's predictions with the actuals: the forest, its 20 bounds and the networks."""
+    return B.point_as_bound_rows(bs.points, spec.POINT_MODEL).unionByName(B.derived_bounds(bs.points, mae=mae)).unionByName(bs.networks)
+
+
 def run_experiment(
     panel: DataFrame,
     preset: TaskPreset,
@@ -88,28 +123,8 @@ def run_experiment(
     table = write_model_table(panel, preset, f"{run_dir}/model_table", cfg.seed, split_table)
     valid = table.where(F.col("split") == "validation")
     require_rows(valid, "the validation split")
-    inputs = P.task_inputs(table.columns, preset)
-
-    point = forest_forecast(table, inputs, cfg.seed, cfg.num_trees, cfg.max_depth, cfg.max_bins)
-    point = cut_lineage(point)
-
-    weights = N.train_networks(table.where(F.col("split") == "train"), inputs, N.network_specs(), preset.task_id, cfg.train, cfg.partitions)
-    weights.write.mode("errorifexists").parquet(f"{run_dir}/network_weights")
-    weights = spark.read.parquet(f"{run_dir}/network_weights").collect()
-    networks = cut_lineage(network_predictions(valid, weights))
-
-    points = point.join(valid.select(*KEYS, F.col(preset.spread).cast("double").alias("spread")), list(KEYS)).select(
-        *KEYS, F.col("value").alias("t"), F.col("actual").alias("y"), "spread"
-    )
-    points = cut_lineage(points)
-    bs = LB.BoundSet(points, networks)
-
-    base = (
-        B.point_as_bound_rows(points, spec.POINT_MODEL)
-        .unionByName(B.derived_bounds(points))
-        .unionByName(networks)
-    )
-    sinks.save_predictions(base, f"{run_dir}/predictions")
+    bs = apply_models(fit_models(table, preset, run_dir, cfg), valid)
+    sinks.save_predictions(base_predictions(bs), f"{run_dir}/predictions")
 
     board = cut_lineage(LB.build_leaderboard(bs, catalog, k=cfg.best_k))
     sinks.export_csv(board, f"{run_dir}/leaderboard.csv", order_by=["rank"])
@@ -129,3 +144,30 @@ def run_all_presets(panel: DataFrame, presets: list[TaskPreset], catalog: DataFr
     for b in boards[1:]:
         out = out.unionByName(b)
     return out
+
+
+def holdout_range_check(panel: DataFrame, preset: TaskPreset, run_dir: str, cfg: ExperimentConfig = ExperimentConfig()) -> DataFrame:
+    """Score the ranges of a run on the test workers, whom neither training nor selection has seen.
+
+    The MAE offset and the best networks come from the validation rows and are applied to
+    the test rows unchanged. One row per range with its metrics on both splits, ranked by
+    validation quality. The base models' test predictions are stored under ``run_dir``.
+    """
+    table = write_model_table(panel, preset, f"{run_dir}/model_table", cfg.seed)
+    held_out = {split: table.where(F.col("split") == split) for split in ("validation", "test")}
+    for split, rows in held_out.items():
+        require_rows(rows, f"the {split} split")
+    fitted = fit_models(table, preset, run_dir, cfg)
+    valid, test = (apply_models(fitted, rows) for rows in held_out.values())
+    mae = B.global_mae(valid.points)
+    best = cut_lineage(R.best_bounds(M.bound_metrics(LB.all_bounds(valid)), cfg.best_k))
+    sinks.save_predictions(base_predictions(test, mae), f"{run_dir}/test_predictions")
+
+    def metrics(bs: LB.BoundSet, split: str) -> DataFrame:
+        found = M.range_metrics(LB.all_ranges(bs, best, mae))
+        return found.select("model_id", *[F.col(c).alias(f"{split}_{c}") for c in ("rows", "PATOR", "MSADRE", "ORP")])
+
+    both = metrics(valid, "validation").join(metrics(test, "test"), "model_id")
+    quality = Window.orderBy(F.col("validation_ORP").desc_nulls_last(), "model_id")
+    shown = [f"{split}_{c}" for split in ("validation", "test") for c in ("PATOR", "MSADRE", "ORP")]
+    return cut_lineage(both.select("model_id", F.row_number().over(quality).cast("int").alias("validation_rank"), "validation_rows", "test_rows", *shown))

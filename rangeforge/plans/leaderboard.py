@@ -38,8 +38,9 @@ def all_bounds(bs: BoundSet) -> DataFrame:
     return derived if bs.networks is None else derived.unionByName(bs.networks)
 
 
-def all_ranges(bs: BoundSet, best: DataFrame | None) -> DataFrame:
-    like = R.pair_bounds(bs.points)
+def all_ranges(bs: BoundSet, best: DataFrame | None, mae: float | None = None) -> DataFrame:
+    """The 10 derived ranges and those of the ``best`` networks; ``mae`` replaces the rows' own error."""
+    like = R.pair_bounds(bs.points, mae=mae)
     if bs.networks is None or best is None:
         return like
     return like.unionByName(R.cross_best_bounds(bs.points, bs.networks, best))

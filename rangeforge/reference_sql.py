@@ -504,7 +504,7 @@ FROM b GROUP BY ALL"""
 RANGE_PROFILE = _store_sql(
     """, wr AS (SELECT *, c - fl AS w FROM ranges),
 ext AS (SELECT model_id, min(w) AS lo, max(w) AS hi FROM wr GROUP BY model_id),
-b AS (SELECT wr.*, CASE WHEN hi - lo <= 1e-9 * greatest(abs(hi), abs(lo)) THEN 1 ELSE least(20, CAST(floor(20 * (w - lo) / (hi - lo)) AS INTEGER) + 1) END AS width_bin
+b AS (SELECT wr.*, CASE WHEN hi - lo <= 1e-9 THEN 1 ELSE least(20, CAST(floor(20 * (w - lo) / (hi - lo)) AS INTEGER) + 1) END AS width_bin
       FROM wr JOIN ext USING (model_id))
 SELECT model_id, CAST(width_bin AS INTEGER) AS width_bin, CAST(count(*) AS BIGINT) AS rows, avg(y - t) AS mean_actual_gap,
        avg(c - t) AS mean_ceiling_gap, avg(fl - t) AS mean_floor_gap

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rangeforge import jobs, spec
 from rangeforge.operators import network as N
-from rangeforge.plans.experiment import ExperimentConfig, run_experiment
+from rangeforge.plans.experiment import ExperimentConfig, holdout_range_check, run_experiment
 from rangeforge.session import fresh_work_path, path_exists
 from rangeforge.sources import tables as TB
 
@@ -40,12 +40,12 @@ def test_run_experiment_keeps_the_leaderboard_laws(spark, sf_tiny):
 
 
 def test_a_log_with_thousands_of_teams_reaches_the_experiment(spark, sf_small, monkeypatch):
-    log = jobs._log(spark, sf_small).withColumn("sub_team", F.concat(F.lit("Team "), F.col("seq").cast("string")))
+    log = jobs._log(spark, sf_small).withColumn("sub_team", F.concat(F.lit("Team "), (F.col("seq") % 1200).cast("string")))
     monkeypatch.setattr(jobs, "_log", lambda *_: log)
     monkeypatch.setattr(jobs.EX, "run_experiment", lambda panel, *_: panel)
     panel = jobs.run_from_event_log(spark, sf_small)
     assert panel.count() > 1000
-    assert "sub_sex_M" in panel.columns and not any(c.startswith("sub_team") for c in panel.columns)
+    assert "sub_sex_M" in panel.columns and sum(c.startswith("sub_team_Team_") for c in panel.columns) > 1000
 
 
 def test_forest_predictions_lie_within_the_train_labels(spark, sf_small):
@@ -57,3 +57,20 @@ def test_forest_predictions_lie_within_the_train_labels(spark, sf_small):
     got = preds.agg(F.min("value"), F.max("value"), F.count(F.lit(1))).first()
     assert lo - 1e-12 <= got[0] and got[1] <= hi + 1e-12
     assert got[2] == table.where(F.col("split") == "validation").count()
+
+
+def test_holdout_check_keeps_validation_apart_from_test_labels(spark, sf_tiny):
+    """Test labels are replaced by made-up ones: only the test metrics may change."""
+    panel = TB.read_table(spark, sf_tiny, "person_days").dropDuplicates(["sub_ID", "d0_date"])
+    preset = TB.load_task_preset(spark, TB.table_path(sf_tiny, "task_presets"), "eff_30")
+    cfg = ExperimentConfig(num_trees=5, max_depth=3, train=N.TrainConfig(max_epochs=30))
+    workers = jobs.split_by_entity(spark, sf_tiny).where("split = 'test'").select("sub_ID", F.lit(True).alias("test"))
+    changed = panel.join(workers, "sub_ID", "left").withColumn(preset.target, F.when(F.col("test") & F.col(preset.target).isNotNull(), F.lit(9.0)).otherwise(F.col(preset.target))).select(panel.columns)
+    first, second = ({r["model_id"]: r.asDict() for r in holdout_range_check(p, preset, fresh_work_path(spark, "test_holdout"), cfg).collect()} for p in (panel, changed))
+    assert len(first) == 35 and sorted(r["validation_rank"] for r in first.values()) == list(range(1, 36))
+    for model, row in first.items():
+        assert row["validation_rows"] > 0 and row["test_rows"] > 0
+        for column, value in row.items():
+            if column.startswith("validation"):
+                assert math.isclose(second[model][column], value, rel_tol=1e-9), (model, column)
+        assert 0 <= row["test_PATOR"] <= 1 and second[model]["test_PATOR"] == 1.0
