@@ -20,6 +20,8 @@ from rangeforge.operators import metrics as M
 from rangeforge.operators import prepare as P
 from rangeforge.operators import ranges as R
 from rangeforge.operators import windows as W
+from rangeforge.operators import calibration as CA
+from rangeforge.operators import exact_forest as XF
 from rangeforge.operators import forest as FO
 from rangeforge.operators import losses as LO
 from rangeforge.operators import network as N
@@ -32,6 +34,7 @@ from rangeforge.plans import panel as PN
 from rangeforge.plans import panel_store as PS
 from rangeforge.plans import experiment as EX
 from rangeforge.plans import prepare as PR
+from rangeforge.plans import uncertainty as UN
 from rangeforge.plans.resumable import resumable_leaderboard
 from rangeforge.session import cut_lineage, fresh_work_path
 from rangeforge.sources import event_log as EL
@@ -419,6 +422,12 @@ def forest_forecast(spark: SparkSession, d: str, task_id: str = TASK, seed: int
     return FO.forest_forecast(table, inputs, seed, num_trees, max_depth)
 
 
+def exact_forest_forecast(spark: SparkSession, d: str, task_id: str = TASK, seed: int = SEED, num_trees: int = 10) -> DataFrame:
+    """The point model with exact splits and no depth limit, by fewer trees than ``forest_forecast``."""
+    table, inputs, _ = _model_table(spark, d, task_id, seed, "exact_forest_forecast")
+    return XF.exact_forest_forecast(table, inputs, seed, num_trees)
+
+
 def forest_point_metrics(spark: SparkSession, d: str, task_id: str = TASK, seed: int = SEED) -> DataFrame:
     preds = forest_forecast(spark, d, task_id, seed)
     return M.point_metrics(preds, group=(), pred="value", actual="actual").select(
@@ -648,3 +657,13 @@ def worker_coverage(spark: SparkSession, d: str, task_id: str = TASK) -> DataFra
         (F.count_if(mae & inside) / F.count_if(mae)).alias("mae_coverage"),
         F.avg(F.when(sd, c - f)).alias("mean_sd_width"),
     )
+
+
+def promised_coverage_ranges(spark: SparkSession, d: str, task_id: str = TASK, seed: int = SEED) -> DataFrame:
+    """Offsets around the stored forecasts that promise 50% and 90% coverage, checked on other workers."""
+    return CA.promised_coverage_ranges(B.stored_forecasts(_predictions(spark, d), task_id), seed=seed)
+
+
+def leaderboard_uncertainty(spark: SparkSession, d: str, task_id: str = TASK, seed: int = SEED) -> DataFrame:
+    """How far each stored model's main metric depends on which workers were validated."""
+    return UN.leaderboard_uncertainty(_store(spark, d, task_id), seed=seed)

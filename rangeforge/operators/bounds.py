@@ -19,17 +19,22 @@ from rangeforge.functions.columns import clip_bound
 from rangeforge.spec import CEILING, FLOOR, KEYS, POINT_MODEL, TaskPreset
 
 
+def stored_forecasts(predictions: DataFrame, task_id: str, point_model: str = POINT_MODEL) -> DataFrame:
+    """``sub_ID, d0_date, t, y`` of the stored point model of a task, without copies."""
+    return (
+        predictions.where((F.col("task_id") == task_id) & (F.col("model_id") == point_model))
+        .select(*KEYS, F.col("value").alias("t"), F.col("actual").alias("y"))
+        .dropDuplicates(list(KEYS))
+    )
+
+
 def point_rows_from_store(predictions: DataFrame, panel: DataFrame, task_id: str, point_model: str = POINT_MODEL, spread_col: str = "career_eff_rec_sd") -> DataFrame:
     """The stored point model's rows of a task, with the row's spread from the panel.
 
     Copies in either table collapse on ``(sub_ID, d0_date)``; both sides are then
     hash-partitioned on those keys, so the join adds no further exchange.
     """
-    point = (
-        predictions.where((F.col("task_id") == task_id) & (F.col("model_id") == point_model))
-        .select(*KEYS, F.col("value").alias("t"), F.col("actual").alias("y"))
-        .dropDuplicates(list(KEYS))
-    )
+    point = stored_forecasts(predictions, task_id, point_model)
     spread = panel.select(*KEYS, F.col(spread_col).alias("spread")).dropDuplicates(list(KEYS))
     return point.join(spread, list(KEYS), "left")
 

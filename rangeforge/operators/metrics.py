@@ -111,13 +111,13 @@ def range_metrics(
     )
     n = F.col("rows").cast("double")
     pator = F.col("_out") / n
-    orp = F.when(F.col("MSADRE") == 0, _inf()).otherwise(F.pow(1 - pator, 2) / F.sqrt("MSADRE"))
+    orp = range_quality(pator, F.col("MSADRE"))
     return agg.select(*group, "rows", "MPRS", (F.col("_inv") / n).alias("IRP"), pator.alias("PATOR"), "MSADRE", orp.alias("ORP"))
 
 
-def bound_metrics(bounds: DataFrame, group=("model_id",), as_coded: bool = False, pred: str = "predicted", actual: str = "actual") -> DataFrame:
-    """Ceiling metrics for ``Ceiling`` rows and floor metrics for ``Floor`` rows, in one
-    aggregate over all bounds (each model has one side), the other side's columns null."""
+def bound_sums(bounds: DataFrame, group=("model_id",), as_coded: bool = False, pred: str = "predicted", actual: str = "actual") -> DataFrame:
+    """The sums that bound metrics are made of: ``rows``, violating rows ``_v``, and K and S of
+    the violating (``_ko, _so``) and other rows (``_ki, _si``). Sums of parts can be added up."""
     p, y = F.col(pred), F.col(actual)
     is_ceiling = F.col("model_type") == "Ceiling"
     violated = F.when(is_ceiling, y > p).otherwise(y < p)
@@ -125,7 +125,7 @@ def bound_metrics(bounds: DataFrame, group=("model_id",), as_coded: bool = False
     inside = F.when(is_ceiling, y <= p).otherwise(floor_inside)
     k_out, s_out = _ks(violated, p, y)
     k_in, s_in = _ks(inside, p, y)
-    agg = bounds.groupBy(*group).agg(
+    return bounds.groupBy(*group).agg(
         F.first("model_type").alias("_type"),
         F.count(F.lit(1)).alias("rows"),
         F.count_if(violated).alias("_v"),
@@ -134,10 +134,27 @@ def bound_metrics(bounds: DataFrame, group=("model_id",), as_coded: bool = False
         k_in.alias("_ki"),
         s_in.alias("_si"),
     )
+
+
+def bound_error_terms() -> tuple[Column, Column, Column]:
+    """Share of violating rows, their error and the error of the others, from ``bound_sums``."""
     n = F.col("rows").cast("double")
     share = F.col("_v") / n
     out_term = F.when(F.col("_ko") == 0, F.when(share == 1, _inf()).otherwise(F.lit(0.0))).otherwise(F.col("_ko") * F.col("_so") / n)
     in_term = F.when(F.col("_ki") == 0, _inf()).otherwise(F.sqrt(F.col("_ki") * F.col("_si")) / n)
+    return share, out_term, in_term
+
+
+def range_quality(outside: Column, deviation: Column) -> Column:
+    """ORP from the share of rows outside (PATOR) and the mean deviation (MSADRE)."""
+    return F.when(deviation == 0, _inf()).otherwise(F.pow(1 - outside, 2) / F.sqrt(deviation))
+
+
+def bound_metrics(bounds: DataFrame, group=("model_id",), as_coded: bool = False, pred: str = "predicted", actual: str = "actual") -> DataFrame:
+    """Ceiling metrics for ``Ceiling`` rows and floor metrics for ``Floor`` rows, in one
+    aggregate over all bounds (each model has one side), the other side's columns null."""
+    agg = bound_sums(bounds, group, as_coded, pred, actual)
+    share, out_term, in_term = bound_error_terms()
     c = F.col("_type") == "Ceiling"
     f = F.col("_type") == "Floor"
     return agg.select(

@@ -667,7 +667,27 @@ def _nan_safe(sql: str) -> str:
 
 
 # Query name -> reference SQL, for every job stated here.
+PROMISED_COVERAGE_RANGES = f"""WITH forecasts AS (
+  SELECT DISTINCT sub_ID, d0_date, value AS t, actual AS y FROM model_predictions
+  WHERE task_id = 'eff_30' AND model_id = 'BT' AND NOT {_MISSING('value')}),
+{_split_cte('forecasts')},
+halves AS (SELECT f.*, s.rank <= (SELECT count(*) FROM splits) // 2 AS calibrates FROM forecasts f JOIN splits s ON s.sub_ID = f.sub_ID),
+ordered AS (
+  SELECT t, y, row_number() OVER (ORDER BY y - t) AS up, row_number() OVER (ORDER BY t - y) AS down, count(*) OVER () AS n
+  FROM halves WHERE calibrates),
+promises AS (SELECT * FROM (VALUES (0.5, 75), (0.9, 95)) p(promised, percent)),
+offsets AS (
+  SELECT CAST(promised AS DOUBLE) AS promised, max(n) AS calibration_rows,
+         min(y - t) FILTER (WHERE 100 * up >= percent * n) AS ceiling_offset,
+         min(t - y) FILTER (WHERE 100 * down >= percent * n) AS floor_offset
+  FROM ordered, promises GROUP BY promised),
+ranges AS (SELECT o.*, h.y, greatest(0, h.t + ceiling_offset) AS c, greatest(0, h.t - floor_offset) AS f FROM offsets o, halves h WHERE NOT h.calibrates)
+SELECT promised, calibration_rows, count(*) AS check_rows, ceiling_offset, floor_offset, avg(CAST(f <= y AND y <= c AS INT)) AS coverage,
+       avg(CAST(y > c AS INT)) AS above, avg(CAST(y < f AS INT)) AS below, avg(c - f) AS mean_width
+FROM ranges GROUP BY ALL"""
+
 BY_QUERY = {
+    "promised_coverage_ranges": PROMISED_COVERAGE_RANGES,
     "normalize_events": NORMALIZE_EVENTS,
     "encode_record_types": ENCODE_RECORD_TYPES,
     "ingest_event_log": INGEST_EVENT_LOG,
