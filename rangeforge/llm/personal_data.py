@@ -26,7 +26,8 @@ KINDS = ("email", "ip", "card", "phone")
 LABELS = ("", *KINDS, *(f"later {kind}" for kind in KINDS))
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# A match starts where a row of digits starts; trying every digit would take quadratic time.
+_IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SIGN = re.compile(r"[0-9@]")
@@ -144,9 +145,20 @@ class ShapeField:
         return np.array([self.weights[[known[f] for f in fs if f in known]].sum(axis=0) for fs in word_features(words)])
 
     def decode(self, runs: list[list[str]]) -> list[np.ndarray]:
-        """Best label sequence of every run of words, by Viterbi over all runs at once."""
-        if not runs:
-            return []
+        """Best label sequence of every run of words, by Viterbi.
+
+        Runs are padded to the longest, so those of similar length are decoded together.
+        """
+        alike: dict[int, list[int]] = {}
+        for i, run in enumerate(runs):
+            alike.setdefault(len(run).bit_length(), []).append(i)
+        found: list[np.ndarray] = [np.empty(0, np.int64)] * len(runs)
+        for places in alike.values():
+            for i, labels in zip(places, self._decode_together([runs[i] for i in places]), strict=True):
+                found[i] = labels
+        return found
+
+    def _decode_together(self, runs: list[list[str]]) -> list[np.ndarray]:
         lengths = np.array([len(r) for r in runs])
         flat = self.scores([w for r in runs for w in r])
         unary = np.zeros((len(runs), lengths.max(), flat.shape[1]))
