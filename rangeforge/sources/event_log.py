@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rangeforge.functions.columns import quoted
+from rangeforge.sources.csv_records import read_records
 from rangeforge.spec import RECORD_TYPES
 
 # Declared schema of the raw log, in delivery column order.
@@ -113,8 +115,9 @@ def read_event_log_csv(spark: SparkSession, path: str, notes_span_lines: bool =
 
     Columns are found by name in each file's own header, so files may order them
     differently. A blank field is null and a quoted empty one is empty text; a value that
-    does not fit its column is null. Quoted notes may span lines, which keeps each file in
-    one task; without such notes, ``notes_span_lines=False`` lets Spark split large files.
+    does not fit its column is null. Quoted notes may span lines; large files are read by many
+    tasks all the same, after a pass that counts quote signs. ``notes_span_lines=False`` saves
+    that pass where no note does. Only a file with an odd number of quote signs stays in one task.
 
     A log without ``seq`` is numbered by file name, then by position in the file, so
     "last in the day" stays defined; its files are never split.
@@ -146,7 +149,15 @@ def _read_alike(spark: SparkSession, files: list[str], order: dict[str, int], no
     columns = reader.csv(paths[0]).columns
     numbered = "seq" in columns
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    raw = reader.schema(schema).option("multiLine", notes_span_lines or not numbered).csv(paths)
+    if numbered and notes_span_lines:
+        records, uneven = read_records(spark, paths)
+        fields = ", ".join(f"{quoted(c)} string" for c in columns)
+        parsed = {k: str(v).lower() if isinstance(v, bool) else v for k, v in options.items() if k != "header"}
+        raw = records.select(F.from_csv("record", fields, parsed).alias("row")).select("row.*")
+        if uneven:
+            raw = raw.unionByName(reader.schema(schema).option("multiLine", True).csv([unquote(f) for f in uneven]))
+    else:
+        raw = reader.schema(schema).option("multiLine", not numbered).csv(paths)
     if not numbered:
         # The lower 33 bits count the rows of a partition, and a whole file is in one.
         position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
