@@ -48,3 +48,10 @@ def test_a_file_with_an_odd_sign_is_read_whole(spark, tmp_path, small_blocks):
     (tmp_path / "b.csv").write_text('seq,record_note,sub_ID\n900,5" pipe,1\n901,"two\nlines",2\n')
     rows = {r["seq"]: r["record_note"] for r in read_event_log_csv(spark, str(tmp_path)).collect()}
     assert len(rows) == 52 and rows[900] == '5" pipe' and rows[901] == "two\nlines"
+
+
+def test_a_log_is_parsed_once(spark, tmp_path):
+    notes = write_log(tmp_path / "a.csv", 30)
+    log = read_event_log_csv(spark, str(tmp_path))
+    write_log(tmp_path / "a.csv", 3)
+    assert log.count() == len(notes)
