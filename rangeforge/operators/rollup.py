@@ -40,6 +40,13 @@ def daily_rollup(
 
 
 def rollup_log_records(typed: DataFrame, key: str = "seq", last_value_columns=LAST_VALUE_COLUMNS) -> DataFrame:
-    """Usable typed records -> daily rollup, with copies collapsed on ``key``."""
+    """Usable typed records -> daily rollup, with copies collapsed on ``key``.
+
+    Copies are exact, so they share their worker and day. Records are dealt by both once, to
+    ``spark.sql.shuffle.partitions`` partitions: copies are collapsed and days rolled up where
+    they are, and no task sorts more than its share of the records.
+    """
     rows = typed.select(key, ENTITY, DATE, *last_value_columns, EFFICACY).where(F.col(ENTITY).isNotNull() & F.col(DATE).isNotNull())
-    return daily_rollup(rows.dropDuplicates([key]), order_col=key, last_value_columns=last_value_columns)
+    parts = int(typed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = rows.repartition(parts, ENTITY, DATE).dropDuplicates([key, ENTITY, DATE])
+    return daily_rollup(distinct, order_col=key, last_value_columns=last_value_columns)

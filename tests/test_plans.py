@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from rangeforge import jobs
+from pyspark.sql import functions as F
+
+from rangeforge import jobs, spec
+from rangeforge.operators.rollup import rollup_log_records
 
 
 def _plan(df) -> str:
@@ -32,3 +35,16 @@ def test_point_rows_are_filtered_at_the_scan(spark, sf_small):
     plan = _plan(jobs.point_diagnostics(spark, sf_small))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert any("PushedFilters" in s and "model_id" in s for s in scans)
+
+
+def test_log_records_are_dealt_once_and_copies_count_once(spark):
+    """Ten made-up records of five worker-days, each sent twice."""
+    seq = F.col("id") % 10
+    records = spark.range(20).select(
+        seq.alias("seq"), (seq % 5).alias("sub_ID"), F.date_add(F.lit("2021-01-01"), (seq % 5).cast("int")).alias("d0_date"),
+        *[F.lit("Idea").alias(c) for c in spec.LAST_VALUE_COLUMNS], seq.cast("double").alias(spec.EFFICACY),
+    )
+    rolled = rollup_log_records(records)
+    assert _plan(rolled).count("Exchange ") == 1
+    found = {r["sub_ID"]: (r["rcomp_Idea"], r[spec.EFFICACY]) for r in rolled.collect()}
+    assert found == {i: (2, i + 2.5) for i in range(5)}
