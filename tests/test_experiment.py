@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import threading
 
 from pyspark.sql import functions as F
 
 from rangeforge import jobs, spec
 from rangeforge.operators import network as N
+from rangeforge.plans import experiment
 from rangeforge.plans.experiment import ExperimentConfig, holdout_range_check, run_experiment
 from rangeforge.session import fresh_work_path, path_exists
 from rangeforge.sources import tables as TB
@@ -74,3 +76,15 @@ def test_holdout_check_keeps_validation_apart_from_test_labels(spark, sf_tiny):
             if column.startswith("validation"):
                 assert math.isclose(second[model][column], value, rel_tol=1e-9), (model, column)
         assert 0 <= row["test_PATOR"] <= 1 and second[model]["test_PATOR"] == 1.0
+
+
+def test_forest_and_networks_are_fitted_at_the_same_time(spark, monkeypatch):
+    """Each fit waits for the other to begin; one after the other they would wait in vain."""
+    both = threading.Barrier(2, timeout=20)
+    table = spark.range(4).selectExpr("id AS sub_ID", "'train' AS split", "CAST(id AS double) AS a", "CAST(id AS double) AS label")
+    weights = spark.createDataFrame([("clng", 1.0)], "model_id string, b_output double")
+    preset = spec.TaskPreset("t", "label", 7, ("a",), (), "a", "a")
+    monkeypatch.setattr(experiment, "fit_forest", lambda *_: both.wait() >= 0 and "forest")
+    monkeypatch.setattr(experiment.N, "train_networks", lambda *_: both.wait() >= 0 and weights)
+    fitted = experiment.fit_models(table, preset, fresh_work_path(spark, "test_fit_models"), ExperimentConfig())
+    assert fitted.forest == "forest" and [r["model_id"] for r in fitted.networks] == ["clng"]
