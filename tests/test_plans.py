@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from rangeforge import jobs, spec
+from rangeforge.operators import rollup
 from rangeforge.operators.rollup import rollup_log_records
 
 
@@ -48,3 +49,16 @@ def test_log_records_are_dealt_once_and_copies_count_once(spark):
     assert _plan(rolled).count("Exchange ") == 1
     found = {r["sub_ID"]: (r["rcomp_Idea"], r[spec.EFFICACY]) for r in rolled.collect()}
     assert found == {i: (2, i + 2.5) for i in range(5)}
+
+
+def test_a_larger_log_is_dealt_to_more_tasks(spark, monkeypatch):
+    """Made-up records, four times as many as the shuffle setting alone has tasks for."""
+    monkeypatch.setattr(rollup, "RECORDS_PER_TASK", 10)
+    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    records = spark.range(10 * parts).select(
+        F.col("id").alias("seq"), F.col("id").alias("sub_ID"), F.date_add(F.lit("2021-01-01"), F.col("id").cast("int")).alias("d0_date"),
+        *[F.lit("Idea").alias(c) for c in spec.LAST_VALUE_COLUMNS], F.lit(1.0).alias(spec.EFFICACY),
+    )
+    rolled = rollup_log_records(records)
+    assert rolled.rdd.getNumPartitions() == parts
+    assert rolled.count() == 10 * parts
